@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableshift.operators.joins import skew_join
+from tableshift.session import reliable_checkpoint
 
 _MID = "_ts_mid"
 _PID = "_ts_pid"
@@ -35,11 +36,10 @@ def dense_index(
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+    ranged = reliable_checkpoint(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn(_MID, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     tagged = ranged.withColumn(_PID, F.shiftright(F.col(_MID), _LOCAL_BITS))
     counts = tagged.groupBy(_PID).count()

@@ -9,6 +9,7 @@ in ``spark.checkpoint.dir``. Written target tables go below
 from __future__ import annotations
 
 import posixpath
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -31,19 +32,25 @@ RECOMMENDED_CONF = {
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Raises when none is configured: a job must not invent a local folder.
+    The folder named by ``spark.checkpoint.dir`` (or set with
+    ``SparkContext.setCheckpointDir``) is always used. Only a local-mode session
+    without one gets a fresh scratch folder; on a cluster a missing setting is
+    an error, since a machine-local folder would not survive an executor loss.
     """
-    jsc_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if jsc_dir.isDefined():
-        return jsc_dir.get()
+    sc = spark.sparkContext
+    current = sc._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return current.get()
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
-        spark.sparkContext.setCheckpointDir(conf_dir)
-        return spark.sparkContext._jsc.sc().getCheckpointDir().get()
-    raise RuntimeError(
-        "No checkpoint folder: set spark.checkpoint.dir to a shared folder "
-        "(or call SparkContext.setCheckpointDir) before running tableshift jobs."
-    )
+        sc.setCheckpointDir(conf_dir)
+    elif sc.master.startswith("local"):
+        sc.setCheckpointDir(posixpath.join(tempfile.mkdtemp(prefix="tableshift-"), "checkpoints"))
+    else:
+        raise RuntimeError(
+            "No checkpoint folder: set spark.checkpoint.dir to a folder shared by the cluster."
+        )
+    return sc._jsc.sc().getCheckpointDir().get()
 
 
 def target_root(spark: SparkSession) -> str:
@@ -62,3 +69,9 @@ def hot_key_rows(spark: SparkSession, default: int = 2_000_000) -> int:
 def salt_count(spark: SparkSession, default: int = 32) -> int:
     """Number of salts a hot key is spread over."""
     return int(spark.conf.get(SALTS_CONF, str(default)))
+
+
+def reliable_checkpoint(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
