@@ -95,8 +95,11 @@ def parent_chains(
     Pointer jumping: a pending row knows the segment from itself up to (not
     including) its anchor. Each round joins pending rows with their anchors'
     state: a resolved anchor resolves the row, a broken one breaks it, a
-    pending one doubles the segment. A segment longer than the row count must
-    have revisited a row, which ends cycles after ``log2(n)`` rounds.
+    pending one doubles the segment. A segment that holds a row twice, or is
+    about to return to a row it holds, has found a cycle; so a chain of length
+    ``d`` (tail plus cycle) is settled after about ``log2(d)`` rounds. Segments
+    are carried as id arrays, so the state is ``O(rows x depth)``, which suits
+    the shallow trees of geography and catalogues.
     """
     names = F.col(name_col) if name_col else F.lit(None).cast("string")
     base = nodes.select(
@@ -133,13 +136,17 @@ def parent_chains(
         a_status = F.col("a_status")
         new_len = F.col("len") + F.col("a_len")
         done, broke = a_status == _DONE, (a_status == _BROKEN) | a_status.isNull()
+        new_seg = F.concat("seg_ids", "a_seg_ids")
+        revisits = (
+            (new_len > total)
+            | F.array_contains(new_seg, F.col("a_anc"))
+            | (F.size(F.array_distinct(new_seg)) < F.size(new_seg))
+        )
+        stop = done | broke | (~done & revisits)
         jumped = j.select(
             "id",
-            F.when(done, _DONE)
-            .when(broke | (new_len > total), _BROKEN)
-            .otherwise(_PENDING)
-            .alias("status"),
-            F.when(done | broke | (new_len > total), None).otherwise(F.col("a_anc")).alias("anc"),
+            F.when(done, _DONE).when(stop, _BROKEN).otherwise(_PENDING).alias("status"),
+            F.when(stop, None).otherwise(F.col("a_anc")).alias("anc"),
             new_len.alias("len"),
             F.concat("seg_ids", "a_seg_ids").alias("seg_ids"),
             F.concat("seg_names", "a_seg_names").alias("seg_names"),

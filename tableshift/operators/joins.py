@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from tableshift.session import hot_key_rows, salt_count
 
-_SALT = "_ts_salt"
-_HOT = "_ts_hot"
+_SALT = "__skew_salt"
+_HOT = "__skew_hot"
 
 
 def hot_keys(df: DataFrame, on: Sequence[str], hot_rows: int) -> DataFrame:
@@ -58,6 +58,9 @@ def skew_join(
     pick a salt (default: all of them); use a unique key when rows are wide.
     """
     on = [on] if isinstance(on, str) else list(on)
+    clash = {_SALT, _HOT} & (set(big.columns) | set(small.columns))
+    if clash:
+        raise ValueError(f"reserved column name(s) {sorted(clash)} in join input")
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
     spark = big.sparkSession

@@ -135,3 +135,20 @@ LEFT JOIN legacy_orders o ON i.order_id = o.id
 """
 
 SHOP_REFUNDMENT_DOC_SQL = "SELECT CAST(NULL AS BIGINT) AS id WHERE false"
+
+# All ten targets as common table expressions, for checks over the targets.
+TARGETS_CTE = "WITH " + ",\n".join(
+    f"{name} AS ({sql})"
+    for name, sql in (
+        ("shop_areas", SHOP_AREAS_SQL),
+        ("shop_user", SHOP_USER_SQL),
+        ("shop_member", SHOP_MEMBER_SQL),
+        ("shop_order", SHOP_ORDER_SQL),
+        ("shop_order_goods", SHOP_ORDER_GOODS_SQL),
+        ("shop_coupon", SHOP_COUPON_SQL),
+        ("shop_coupon_number", SHOP_COUPON_NUMBER_SQL),
+        ("shop_refundment_doc", SHOP_REFUNDMENT_DOC_SQL),
+        ("shop_collection_doc", SHOP_COLLECTION_DOC_SQL),
+        ("shop_comment", SHOP_COMMENT_SQL),
+    )
+)
