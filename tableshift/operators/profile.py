@@ -57,23 +57,36 @@ def null_profile(df: DataFrame, table: str) -> DataFrame:
     return _inline(agg, structs).select(F.lit(table).alias("table_name"), "*")
 
 
-def distinct_profile(df: DataFrame, table: str, rsd: float = 0.01) -> DataFrame:
+def _sketch_input(f: T.StructField):
+    """Sketches take integers, longs and strings; other values are hashed by
+    their exact text form, which keeps distinct values distinct."""
+    c = F.col(f.name)
+    if isinstance(f.dataType, (T.IntegerType, T.LongType, T.StringType)):
+        return c
+    if isinstance(f.dataType, (T.ByteType, T.ShortType)):
+        return c.cast("int")
+    return c.cast("string")
+
+
+def distinct_profile(df: DataFrame, table: str, lg_k: int = 14) -> DataFrame:
     """``(table_name, column_name, n_rows, n_null, approx_distinct)`` per column.
 
-    Distinct counts are HyperLogLog++ sketches with relative standard deviation
-    ``rsd``; they merge map-side, so the pass costs the same at any scale.
+    Distinct counts come from HyperLogLog sketches with ``2^lg_k`` buckets
+    (relative error about ``1.04 / sqrt(2^lg_k)``, 0.8% by default). Sketches
+    are compact binary buffers that merge map-side, so one pass over a table
+    costs the same at any scale and however many columns it has.
     """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(df.schema.fields):
         aggs.append(F.count_if(F.col(f.name).isNull()).alias(f"_n{i}"))
-        aggs.append(F.approx_count_distinct(F.col(f.name), rsd).alias(f"_d{i}"))
+        aggs.append(F.hll_sketch_agg(_sketch_input(f), lg_k).alias(f"_d{i}"))
     agg = df.agg(*aggs)
     structs = [
         F.struct(
             F.lit(f.name).alias("column_name"),
             F.col("_rows").cast("long").alias("n_rows"),
             F.col(f"_n{i}").cast("long").alias("n_null"),
-            F.col(f"_d{i}").cast("double").alias("approx_distinct"),
+            F.hll_sketch_estimate(F.col(f"_d{i}")).cast("double").alias("approx_distinct"),
         )
         for i, f in enumerate(df.schema.fields)
     ]
