@@ -18,6 +18,7 @@ from tableshift.operators.hierarchy import (
     parent_chains,
 )
 from tableshift.operators.intervals import stabbing_join
+from tableshift.operators.joins import skew_join
 from tableshift.plans.shop import shop_areas_from
 from tableshift.sources.legacy import read_legacy
 
@@ -102,11 +103,10 @@ def childless_by_parent(areas: DataFrame) -> DataFrame:
         F.col("id").alias("parent_id")
     )
     named_parents = a.where(F.col("parent_id").isNotNull()).select(F.col("parent_id").alias("id")).distinct()
-    return (
-        a.where((F.col("active") == 1) & F.col("parent_id").isNotNull() & (F.col("parent_id") != 0))
-        .join(roots, "parent_id", "left_semi")
-        .join(named_parents, "id", "left_anti")
-        .select(F.col("id").alias("area_id"), F.col("name").alias("area_name"))
+    candidates = a.where((F.col("active") == 1) & F.col("parent_id").isNotNull() & (F.col("parent_id") != 0))
+    under_root = skew_join(candidates, roots, ["parent_id"], "left_semi", salt_by=["id"])
+    return under_root.join(named_parents, "id", "left_anti").select(
+        F.col("id").alias("area_id"), F.col("name").alias("area_name")
     )
 
 
