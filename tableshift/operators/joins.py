@@ -7,10 +7,13 @@ over several salts and copies the other side's matching rows to every salt.
 Rows whose key is NULL never match, so they bypass the shuffle entirely instead
 of piling up in the task that NULL hashes to.
 
-Hot keys are found with one pre-aggregated count per key (map-side combined,
-so the count itself is skew-proof). The set of hot keys is broadcast; its size
-is bounded by ``rows / hot_rows`` because each hot key holds more than
-``hot_rows`` rows. Everything stays one lazy plan; nothing is collected.
+When the other side is small -- its rows are counted first, and it must hold
+at most ``spark.tableshift.broadcastRows`` -- it is broadcast instead: the
+large side is then never shuffled, so no key can be hot. Beyond that bound the
+join shuffles, and hot keys are found with one pre-aggregated count per key
+(map-side combined, so the count itself is skew-proof). The set of hot keys is
+broadcast; its size is bounded by ``rows / hot_rows`` because each hot key
+holds more than ``hot_rows`` rows. Nothing but counts reaches the driver.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableshift.session import hot_key_rows, salt_count
+from tableshift.session import broadcast_rows, hot_key_rows, salt_count
 
 _SALT = "__skew_salt"
 _HOT = "__skew_hot"
@@ -48,6 +51,7 @@ def skew_join(
     hot_rows: int | None = None,
     salts: int | None = None,
     salt_by: Sequence[str] | None = None,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Equi-join ``big`` to ``small`` on same-named key columns ``on``.
 
@@ -56,6 +60,8 @@ def skew_join(
     ``small``'s non-key columns (none for semi and anti joins), exactly as the
     plain join would give. ``salt_by`` names the columns of ``big`` hashed to
     pick a salt (default: all of them); use a unique key when rows are wide.
+    ``max_broadcast_rows`` overrides the session's broadcast bound (0 never
+    broadcasts).
     """
     on = [on] if isinstance(on, str) else list(on)
     clash = {_SALT, _HOT} & (set(big.columns) | set(small.columns))
@@ -69,6 +75,10 @@ def skew_join(
     small_extra = [c for c in small.columns if c not in on]
     out_cols = list(big.columns) + (small_extra if how in ("inner", "left") else [])
 
+    limit = broadcast_rows(spark) if max_broadcast_rows is None else max_broadcast_rows
+    if limit > 0 and small.count() <= limit:
+        return big.join(F.broadcast(small), on, how).select(*out_cols)
+
     keyed = big.where(_all_not_null(on))
     hot = F.broadcast(hot_keys(big, on, hot_rows).withColumn(_HOT, F.lit(True)))
 

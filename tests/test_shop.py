@@ -109,11 +109,11 @@ def test_salted_lookup_equals_plain_join(spark, sf_dir):
     items = read_legacy(spark, sf_dir, "legacy_order_items")
     orders = read_legacy(spark, sf_dir, "legacy_orders").select(
         F.col("id").alias("order_id"), F.col("salt"))
-    salted = skew_join(items, orders, ["order_id"], "left", hot_rows=3, salts=4)
+    salted = skew_join(items, orders, ["order_id"], "left", hot_rows=3, salts=4, max_broadcast_rows=0)
     plain = items.join(orders, ["order_id"], "left").select(*salted.columns)
     assert salted.count() == items.count()
     assert sorted(salted.collect()) == sorted(plain.collect())
     for how in ("inner", "left_semi", "left_anti"):
-        s = skew_join(items, orders, ["order_id"], how, hot_rows=3, salts=4)
+        s = skew_join(items, orders, ["order_id"], how, hot_rows=3, salts=4, max_broadcast_rows=0)
         p = items.join(orders, ["order_id"], how).select(*s.columns)
         assert sorted(s.collect()) == sorted(p.collect()), how
