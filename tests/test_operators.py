@@ -51,7 +51,9 @@ def test_collation_key(spark):
 
 def test_dense_index_is_consecutive_in_order(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k"), F.lit("x").alias("v"))
-    got = dense_index(df, [F.col("k").desc()], "n", partitions=7).collect()
+    got = dense_index(df, [F.col("k").desc()], "n", partitions=7, single_task_rows=0).collect()
+    assert sorted((r.n, r.k) for r in got) == [(i + 1, 4999 - i) for i in range(5000)]
+    got = dense_index(df, [F.col("k").desc()], "n").collect()
     assert sorted((r.n, r.k) for r in got) == [(i + 1, 4999 - i) for i in range(5000)]
 
 

@@ -41,6 +41,8 @@ def test_salted_shuffle_path(shuffle_only, sf_dir, job, sql):
 
 def test_parent_chains_on_shuffle_path(shuffle_only, sf_dir, spark):
     salted = sorted(areas.area_paths(shuffle_only, sf_dir).collect())
+    rebuilt = sorted(areas.rebuild_area_intervals(shuffle_only, sf_dir).collect())
     for key in ("spark.tableshift.broadcastRows", "spark.tableshift.hotKeyRows"):
         spark.conf.unset(key)
     assert salted == sorted(areas.area_paths(spark, sf_dir).collect())
+    assert rebuilt == sorted(areas.rebuild_area_intervals(spark, sf_dir).collect())
