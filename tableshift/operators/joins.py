@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableshift.session import broadcast_rows, hot_key_rows, salt_count
+from tableshift.session import broadcast_rows, hot_key_rows, reliable_checkpoint, salt_count
 
 _SALT = "__skew_salt"
 _HOT = "__skew_hot"
@@ -52,6 +52,7 @@ def skew_join(
     salts: int | None = None,
     salt_by: Sequence[str] | None = None,
     max_broadcast_rows: int | None = None,
+    materialize: bool = False,
 ) -> DataFrame:
     """Equi-join ``big`` to ``small`` on same-named key columns ``on``.
 
@@ -61,7 +62,9 @@ def skew_join(
     plain join would give. ``salt_by`` names the columns of ``big`` hashed to
     pick a salt (default: all of them); use a unique key when rows are wide.
     ``max_broadcast_rows`` overrides the session's broadcast bound (0 never
-    broadcasts).
+    broadcasts). Set ``materialize`` when ``big`` is itself the result of a
+    join or aggregation: on the shuffle path it is then checkpointed once, so
+    counting its keys and joining it do not compute it twice.
     """
     on = [on] if isinstance(on, str) else list(on)
     clash = {_SALT, _HOT} & (set(big.columns) | set(small.columns))
@@ -79,6 +82,8 @@ def skew_join(
     if limit > 0 and small.count() <= limit:
         return big.join(F.broadcast(small), on, how).select(*out_cols)
 
+    if materialize:
+        big = reliable_checkpoint(big)
     keyed = big.where(_all_not_null(on))
     hot = F.broadcast(hot_keys(big, on, hot_rows).withColumn(_HOT, F.lit(True)))
 

@@ -54,6 +54,7 @@ def comments_without_order(comments: DataFrame, items: DataFrame, orders: DataFr
         "id",
         {"salt": "_ts_salt", "created_at": "_ts_created", "_found": "_ts_order"},
         salt_by=["id"],
+        materialize=True,
     )
     reason = (
         F.when(F.col("order_item_id").isNull(), "no_line")

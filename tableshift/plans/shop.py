@@ -302,6 +302,7 @@ def shop_comment_from(comments: DataFrame, items: DataFrame, orders: DataFrame)
         "id",
         {"salt": "_ts_order_no", "created_at": "_ts_order_created"},
         salt_by=["id"],
+        materialize=True,
     )
     return conform(
         with_order,
