@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,12 +96,18 @@ def stage_sources(spark: SparkSession, source_dir: str, staging_dir: str) -> Dat
     """Copy the seven snapshot tables, schema-checked, into ``staging_dir``.
 
     A missing or retyped column stops the job before anything is written.
+    The seven copies run as concurrent Spark jobs.
     Returns ``(table_name, n_rows, min_id, max_id)`` counted from the staged copies.
     """
     frames = {t: read_legacy(spark, source_dir, t) for t in SNAPSHOT_TABLES}
+
+    def stage(t: str) -> DataFrame:
+        return replace_table(frames[t], posixpath.join(staging_dir, t))
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        staged_tables = dict(zip(SNAPSHOT_TABLES, pool.map(stage, SNAPSHOT_TABLES)))
     parts = []
-    for t, df in frames.items():
-        staged = replace_table(df, posixpath.join(staging_dir, t))
+    for t, staged in staged_tables.items():
         parts.append(
             staged.agg(
                 F.count(F.lit(1)).cast("long").alias("n_rows"),
