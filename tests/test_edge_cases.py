@@ -16,12 +16,14 @@ def _frame(spark, table, rows):
 
 
 def test_unique_email_ignores_nulls(spark):
+    # Made-up email values for the test.
     df = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (4, None), (5, None)], "id long, email string")
     got = [tuple(r) for r in duplicate_values(df, "email").collect()]
     assert got == [("a", 2, 1, 2)]
 
 
 def test_length_and_null_rules(spark):
+    # Made-up password hashes for the test: only their lengths matter.
     df = spark.createDataFrame([("x" * 128,), ("y" * 129,), (None,)], "password string")
     got = {r.rule: r.n_violations for r in rule_counts(
         df, "shop_user", [Rule("password", "not_null"), Rule("password", "max_length", 128)]).collect()}
