@@ -46,3 +46,28 @@ def test_parent_chains_on_shuffle_path(shuffle_only, sf_dir, spark):
         spark.conf.unset(key)
     assert salted == sorted(areas.area_paths(spark, sf_dir).collect())
     assert rebuilt == sorted(areas.rebuild_area_intervals(spark, sf_dir).collect())
+
+
+def test_hot_key_is_spread_over_tasks(spark):
+    """A key holding a third of the rows lands in several tasks, not one."""
+    from pyspark.sql import functions as F
+
+    from tableshift.operators.joins import skew_join
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(0, 30000).select(
+            F.col("id"), F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id")).alias("k")
+        )
+        small = spark.range(0, 30000).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
+        joined = skew_join(big, small, ["k"], "left", hot_rows=1000, salts=8, max_broadcast_rows=0, salt_by=["id"])
+        per_task = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(per_task) == 30000
+        # Unsalted, one task would hold the 10,000 hot rows plus its share of the rest.
+        assert max(per_task) < 7500
+        plain = big.join(small, ["k"], "left")
+        assert sorted(joined.collect()) == sorted(plain.select(*joined.columns).collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
