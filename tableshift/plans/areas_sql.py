@@ -58,3 +58,55 @@ UNION ALL SELECT v.id, 'parent_mismatch' FROM valid v LEFT JOIN expected e ON v.
   WHERE CASE WHEN e.exp_id IS NULL THEN v.parent_id IS NOT NULL AND v.parent_id <> 0
              ELSE v.parent_id IS NULL OR v.parent_id <> e.exp_id END
 """
+
+# Parent-pointer walks: from every area, step to the parent until a root
+# (parent NULL or 0), a parent id matching no row, or a row already visited.
+_WALK = """
+WITH RECURSIVE walk(area_id, cur, depth, ids, names) AS (
+  SELECT id, id, 1, [id], [coalesce(name, '')] FROM legacy_areas
+  UNION ALL
+  SELECT w.area_id, a.parent_id, w.depth + 1, list_append(w.ids, a.parent_id),
+         list_append(w.names, coalesce(p.name, ''))
+  FROM walk w
+  JOIN legacy_areas a ON a.id = w.cur
+  LEFT JOIN legacy_areas p ON p.id = a.parent_id
+  WHERE a.parent_id IS NOT NULL AND a.parent_id <> 0 AND NOT list_contains(w.ids, a.parent_id)
+),
+last AS (
+  SELECT * FROM walk QUALIFY row_number() OVER (PARTITION BY area_id ORDER BY depth DESC) = 1
+),
+chains AS (
+  SELECT l.area_id,
+         (e.id IS NOT NULL AND (e.parent_id IS NULL OR e.parent_id = 0)) AS whole,
+         l.cur, l.depth, l.ids, l.names
+  FROM last l LEFT JOIN legacy_areas e ON e.id = l.cur
+)
+"""
+
+AREA_DEPTH_BY_PARENT_SQL = _WALK + """
+SELECT area_id, CASE WHEN whole THEN CAST(depth AS INTEGER) END AS depth,
+       CASE WHEN whole THEN cur END AS root_id
+FROM chains
+"""
+
+AREA_PATHS_SQL = _WALK + """
+SELECT area_id,
+       CASE WHEN whole THEN array_to_string(list_reverse(names), ' / ') END AS path,
+       CASE WHEN whole THEN list_reverse(ids) END AS id_path
+FROM chains
+"""
+
+REBUILD_AREA_INTERVALS_SQL = _WALK + """,
+forest AS (
+  SELECT c.area_id, list_reverse(c.ids) AS path, CAST(c.depth AS INTEGER) AS depth, a.parent_id
+  FROM chains c JOIN legacy_areas a ON a.id = c.area_id WHERE c.whole
+),
+ranked AS (SELECT *, row_number() OVER (ORDER BY path) AS pos FROM forest),
+sizes AS (SELECT unnest(path) AS area_id, count(*) AS size FROM forest GROUP BY 1)
+SELECT r.area_id,
+       CAST(CASE WHEN r.depth = 1 THEN 0 ELSE r.parent_id END AS BIGINT) AS parent_id,
+       CAST(2 * r.pos - r.depth AS INTEGER) AS lft,
+       CAST(2 * r.pos - r.depth + 2 * s.size - 1 AS INTEGER) AS rgt,
+       r.depth
+FROM ranked r JOIN sizes s USING (area_id)
+"""

@@ -23,6 +23,9 @@ CASES = [
     (areas, areas_sql, "audit_childless_areas"),
     (areas, areas_sql, "tree_integrity_audit"),
     (areas, areas_sql, "childless_areas_by_parent"),
+    (areas, areas_sql, "area_depth_by_parent"),
+    (areas, areas_sql, "area_paths"),
+    (areas, areas_sql, "rebuild_area_intervals"),
     (quality, quality_sql, "check_unique_email"),
     (quality, quality_sql, "check_unique_email_ci"),
     (quality, quality_sql, "check_column_contract"),
