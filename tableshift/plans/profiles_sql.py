@@ -46,3 +46,8 @@ JOIN_KEY_SKEW_SQL = "\nUNION ALL ".join(
     f"FROM (SELECT {c} AS v, count(*) AS n FROM {t} WHERE {c} IS NOT NULL GROUP BY {c})) WHERE rank <= 10"
     for t, c in SKEW_KEYS
 )
+
+EXTRACT_SOURCES_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS n_rows, min(id) AS min_id, max(id) AS max_id FROM {t}"
+    for t in SNAPSHOT_TABLES
+)
