@@ -31,6 +31,7 @@ from tableshift.functions.columns import (
     shift_hours,
     timestamp_text,
 )
+from tableshift.operators.checks import duplicate_values
 from tableshift.operators.joins import lookup, skew_join
 from tableshift.operators.keys import dense_index, first_by_key
 from tableshift.plans.targets import TARGETS, conform
@@ -332,9 +333,17 @@ def migrate_areas(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def migrate_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replace ``shop_user``; duplicate emails are reported by ``checks``."""
+    """Replace ``shop_user`` and report the emails breaking its unique constraint.
+
+    The rows are written as mapped; beside them ``_reports/duplicate_emails``
+    lists every non-NULL email held by more than one written row.
+    """
     users = read_legacy(spark, source_dir, "legacy_users")
-    return _write(spark, "migrate_users", "shop_user", shop_user_from(users))
+    written = _write(spark, "migrate_users", "shop_user", shop_user_from(users))
+    replace_table(
+        duplicate_values(written, "email"), _out(spark, "migrate_users", "_reports/duplicate_emails")
+    )
+    return written
 
 
 def migrate_members(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -117,3 +117,15 @@ def test_salted_lookup_equals_plain_join(spark, sf_dir):
         s = skew_join(items, orders, ["order_id"], how, hot_rows=3, salts=4, max_broadcast_rows=0)
         p = items.join(orders, ["order_id"], how).select(*s.columns)
         assert sorted(s.collect()) == sorted(p.collect()), how
+
+
+def test_user_load_reports_duplicate_emails(spark, sf_dir):
+    import os
+
+    from tableshift.plans import quality
+    from tableshift.session import target_root
+
+    shop.migrate_users(spark, sf_dir)
+    report = spark.read.parquet(os.path.join(target_root(spark), "migrate_users", "_reports", "duplicate_emails"))
+    assert sorted(report.collect()) == sorted(quality.check_unique_email(spark, sf_dir).collect())
+    assert report.count() > 0
