@@ -129,3 +129,18 @@ def test_user_load_reports_duplicate_emails(spark, sf_dir):
     report = spark.read.parquet(os.path.join(target_root(spark), "migrate_users", "_reports", "duplicate_emails"))
     assert sorted(report.collect()) == sorted(quality.check_unique_email(spark, sf_dir).collect())
     assert report.count() > 0
+
+
+def test_campaign_keys_stable_under_repartitioning(spark, sf_dir):
+    from tableshift.sources.legacy import read_legacy
+
+    coupons = read_legacy(spark, sf_dir, "legacy_coupons")
+    base = sorted(shop.shop_coupon_from(coupons).collect())
+    assert sorted(shop.shop_coupon_from(coupons.repartition(13, "user_id")).collect()) == base
+    spark.conf.set("spark.tableshift.broadcastRows", "0")
+    try:
+        distributed = shop.shop_coupon_from(coupons.repartition(5))
+        assert sorted(distributed.collect()) == base
+        assert sorted(r.id for r in distributed.collect()) == list(range(1, len(base) + 1))
+    finally:
+        spark.conf.unset("spark.tableshift.broadcastRows")
