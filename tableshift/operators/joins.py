@@ -92,7 +92,7 @@ def skew_join(
         keyed.join(hot, on, "left")
         .withColumn(
             _SALT,
-            F.when(F.col(_HOT), F.pmod(F.xxhash64(*salt_src), F.lit(salts))).otherwise(F.lit(0)),
+            F.when(F.col(_HOT), F.pmod(F.xxhash64(*salt_src), F.lit(salts))).otherwise(F.lit(0).cast("long")),
         )
         .drop(_HOT)
     )
@@ -102,7 +102,9 @@ def skew_join(
         .withColumn(
             _SALT,
             F.explode(
-                F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+                F.when(F.col(_HOT), F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))).otherwise(
+                    F.array(F.lit(0).cast("long"))
+                )
             ),
         )
         .drop(_HOT)

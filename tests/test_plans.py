@@ -36,3 +36,22 @@ def test_no_python_udfs(spark, sf_dir):
                shop.migrate_members_ci(spark, sf_dir)):
         plan = _plan(df)
         assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_shuffle_path_joins_on_salted_keys(spark, sf_dir):
+    spark.conf.set("spark.tableshift.broadcastRows", "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        comments = read_legacy(spark, sf_dir, "legacy_comments")
+        items = read_legacy(spark, sf_dir, "legacy_order_items")
+        orders = read_legacy(spark, sf_dir, "legacy_orders")
+        plan = _plan(shop.shop_comment_from(comments, items, orders))
+        # Every shuffled join carries the salt; the broadcast joins only tag hot keys.
+        sections = [sec for sec in plan.split("\n\n") if sec.strip()]
+        shuffled = [sec for sec in sections if "SortMergeJoin" in sec.splitlines()[0]]
+        assert shuffled and all("__skew_salt" in sec for sec in shuffled)
+        depth_plan = _plan(areas.tree_depth(spark, sf_dir))
+        assert "NestedLoop" not in depth_plan and "Cartesian" not in depth_plan
+    finally:
+        spark.conf.unset("spark.tableshift.broadcastRows")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
