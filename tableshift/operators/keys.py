@@ -37,12 +37,15 @@ def dense_index(
 
     When the rows are counted and found to be at most ``single_task_rows``
     (default: the session's broadcast bound), one sorted window numbers them
-    directly; the count is what bounds that task.
+    directly; the count is what bounds that task. Either way the result
+    reads from checkpointed rows, so later joins reuse them instead of
+    recomputing the input.
     """
     spark = df.sparkSession
     limit = broadcast_rows(spark) if single_task_rows is None else single_task_rows
     if limit > 0 and df.count() <= limit:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
+        numbered = df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
+        return reliable_checkpoint(numbered)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = reliable_checkpoint(
         df.repartitionByRange(n, *order)
