@@ -17,12 +17,13 @@ import ahocorasick
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tableshift.llm.tables import column, free_name, read_table
 
 KINDS = ("email", "ip", "card", "phone")
 ADDED_KINDS = ("address", "account")
-SPANS_TYPE = "array<struct<kind:string,start:int,end:int>>"
+SPANS_TYPE = T.ArrayType(T.StructType().add("kind", T.StringType()).add("start", T.IntegerType()).add("end", T.IntegerType()))
 
 LOCAL_CHARS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
