@@ -38,16 +38,16 @@ BATCH = 36  # signature values compared at once
 PAIR = ["a", "b"]
 
 _random = np.random.default_rng(20240301)
-_FACTORS = _random.integers(0, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_OFFSETS = _random.integers(0, 1 << 63, HASHES, dtype=np.uint64)
+_FACTORS = _random.integers(0, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_OFFSETS = _random.integers(0, 1 << 32, HASHES, dtype=np.uint32)
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
     """The smallest value of each of ``HASHES`` hash functions over a set, as 32-bit numbers."""
+    values = (shingles >> np.uint64(32)).astype(np.uint32)
     least = np.full(HASHES, np.iinfo(np.uint32).max, np.uint32)
-    for start in range(0, len(shingles), 2048):
-        values = shingles[start : start + 2048, None] * _FACTORS + _OFFSETS
-        np.minimum(least, (values >> np.uint64(32)).min(axis=0).astype(np.uint32), out=least)
+    for start in range(0, len(values), 2048):
+        np.minimum(least, (values[start : start + 2048, None] * _FACTORS + _OFFSETS).min(axis=0), out=least)
     return least
 
 

@@ -30,11 +30,28 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(factors)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash each word of UTF-8 bytes that hold several texts, ``starts`` with the end appended.
+def text_pieces(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The UTF-8 bytes of a few texts at a time, and where each text starts, the end appended.
 
-    Returns the hashes and, for each text, the index of its first word, with the
-    number of words appended.
+    NULL counts as empty. A piece is larger than a few megabytes only if a single text is.
+    """
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    size = len(texts)
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + size + 1]
+    everything = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    done = 0
+    while done < size:
+        end = int(np.searchsorted(offsets, offsets[done] + 4 * BYTES_AT_ONCE)) - 1
+        end = min(max(end, done + 1), size)
+        yield everything[offsets[done] : offsets[end]], offsets[done : end + 1] - offsets[done]
+        done = end
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash each word of UTF-8 bytes that hold several texts, as ``text_pieces`` gives them.
+
+    Returns the hashes; for each text the index of its first word, with the
+    number of words appended; and the byte at which each word begins.
     """
     inside = _IN_WORD[data]
     first = inside.copy()
@@ -44,7 +61,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     begin = np.flatnonzero(first)
     bounds = np.searchsorted(begin, starts)
     if not len(begin):
-        return np.empty(0, np.uint64), bounds
+        return np.empty(0, np.uint64), bounds, begin
     # A word ends before the next one begins, apart from the blanks between them.
     letters = np.add.reduceat(inside, begin, dtype=np.int64)
     powers = _powers(_PLACE, int(letters.max()))
@@ -58,7 +75,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
         chars = data[place + np.repeat(begin[done:end], count)]
         hashes[done:end] = np.add.reduceat(_BYTE[chars] * powers[place], at)
         done = end
-    return mixed(hashes), bounds
+    return mixed(hashes), bounds, begin
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -67,16 +84,8 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     A text with fewer words gives its whole sequence as one shingle, and a NULL
     text or one without words gives none.
     """
-    texts = texts.cast(pa.large_binary()).fill_null(b"")
-    size = len(texts)
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + size + 1]
-    everything = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-    done = 0
-    while done < size:
-        end = max(done + 1, int(np.searchsorted(offsets, offsets[done] + 4 * BYTES_AT_ONCE)) - 1)
-        end = min(end, size)
-        data = everything[offsets[done] : offsets[end]]
-        hashes, bounds = word_hashes(data, offsets[done : end + 1] - offsets[done])
+    for data, starts in text_pieces(texts):
+        hashes, bounds, _ = word_hashes(data, starts)
         for low, high in zip(bounds[:-1], bounds[1:]):
             own = hashes[low:high]
             runs = max(len(own) - words + 1, min(len(own), 1))
@@ -84,4 +93,3 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
             for part in range(min(words, len(own))):
                 total = total * _STEP + own[part : part + runs]
             yield np.unique(mixed(total))
-        done = end
