@@ -3,7 +3,7 @@
 Only ``(hash, id)`` pairs are shuffled to find the groups, so the texts of
 unique documents never leave their scan. The texts of hashes that occur more
 than once are then grouped by their bytes, which tells real copies from
-collisions. Both groupings combine within each task first, so a group that
+collisions. A broadcast bitmap of those hashes keeps the other texts back. Both groupings combine within each task first, so a group that
 holds a third of all rows sends one row per task. The step that hands each
 document its group is a plain equi-join of two stored or scanned tables, which
 adaptive execution can broadcast or split.
@@ -16,16 +16,16 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableshift.llm.tables import column, free_name, read_table, stored
+from tableshift.llm.tables import column, free_name, read_table, sieve, sifted, stored
 
 
 def _copy_groups(
     rows: DataFrame, keep: str, content_hash: Callable[[Column], Column]
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
     """``(hash, text, keep_id, group_size)`` for each text of ``(id, text)`` held by several rows.
 
     ``text`` is NULL unless another text has the same hash, so matching a row to
-    its group needs the text only for hashes that collide.
+    its group needs the text only for hashes that collide. Also returns a sieve of the hashes.
     """
     best = {"smallest": F.min, "largest": F.max}[keep]
     repeated = stored(
@@ -35,8 +35,11 @@ def _copy_groups(
         .select("hash"),
         "repeated-hashes",
     )
+    holes = sieve(repeated, "hash")
+    hashed = rows.withColumn("hash", content_hash(F.col("text")))
     by_bytes = (
-        rows.withColumn("hash", content_hash(F.col("text")))
+        sifted(hashed, F.col("hash"), holes, "repeated")
+        .where("repeated")
         .join(repeated, "hash", "left_semi")
         .groupBy("text")
         .agg(best("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
@@ -50,15 +53,10 @@ def _copy_groups(
     clean = single.where("texts = 1").select("hash", F.lit(None).cast("string").alias("text"), "keep_id", "group_size")
     collided = single.where("texts > 1").select("hash")
     if collided.isEmpty():
-        return clean
+        return clean, holes
     return clean.unionByName(
         by_bytes.join(collided, "hash", "left_semi").select("hash", "text", "keep_id", "group_size")
-    )
-
-
-def _matches(text: Column, content_hash: Callable[[Column], Column]) -> Column:
-    """Join condition between a document's ``text`` and the columns of ``_copy_groups``."""
-    return (content_hash(text) == F.col("hash")) & (F.col("text").isNull() | (F.col("text") == text))
+    ), holes
 
 
 def mark_copies(
@@ -80,17 +78,19 @@ def mark_copies(
     rows = docs.select(
         column(docs, id_col).alias("id"), F.coalesce(column(docs, text_col), F.lit("")).alias("text")
     )
-    groups = _copy_groups(rows, keep, content_hash)
-    marked = rows.withColumnRenamed("text", "own_text").join(
-        groups, _matches(F.col("own_text"), content_hash), "left"
+    groups, _ = _copy_groups(rows, keep, content_hash)
+    own = rows.select(
+        "id", F.col("text").alias("own_text"), content_hash(F.col("text")).alias("own_hash"), F.sha2("text", 256).alias("text_sha256")
     )
+    same = (F.col("own_hash") == F.col("hash")) & (F.col("text").isNull() | (F.col("text") == F.col("own_text")))
+    marked = own.join(groups, same, "left")
     keep_id = F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id"))
     return marked.select(
         F.col("id").alias(id_col),
         keep_id.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
         F.col("id").eqNullSafe(keep_id).alias("kept"),
-        F.sha2("own_text", 256).alias("text_sha256"),
+        "text_sha256",
     )
 
 
@@ -107,18 +107,20 @@ def drop_copies(
     itself repeated, one of its rows is left.
     """
     text = F.coalesce(column(docs, text_col), F.lit(""))
-    groups = _copy_groups(docs.select(column(docs, id_col).alias("id"), text.alias("text")), keep, content_hash)
-    names = {c: free_name(docs, f"copy_{c}") for c in groups.columns}
+    groups, holes = _copy_groups(docs.select(column(docs, id_col).alias("id"), text.alias("text")), keep, content_hash)
+    names = {c: free_name(docs, f"copy_{c}") for c in (*groups.columns, "own", "repeated")}
     groups = groups.withColumnsRenamed(names)
-    hashed, same = F.col(names["hash"]), F.col(names["text"])
-    match = (content_hash(text) == hashed) & (same.isNull() | (same == text))
-    unique = docs.join(groups, match, "left_anti")
+    own, hashed, same, keep_id, repeated = (F.col(names[c]) for c in ("own", "hash", "text", "keep_id", "repeated"))
+    marked = sifted(docs.withColumn(names["own"], content_hash(text)), own, holes, names["repeated"])
+    match = (own == hashed) & (same.isNull() | (same == text))
     kept = (
-        docs.join(groups, match & column(docs, id_col).eqNullSafe(F.col(names["keep_id"])))
-        .dropDuplicates([names["hash"], names["text"]])
-        .select(*[f"`{c}`" for c in docs.columns])
+        marked.where(repeated)
+        .join(groups, match, "left")
+        .where(hashed.isNull() | column(docs, id_col).eqNullSafe(keep_id))
+        .dropDuplicates([names["own"], names["text"]])
     )
-    return unique.unionByName(kept)
+    columns = [f"`{c}`" for c in docs.columns]
+    return marked.where(~repeated).select(*columns).unionByName(kept.select(*columns))
 
 
 def exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:

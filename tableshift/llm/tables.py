@@ -45,3 +45,29 @@ def column(df: DataFrame, name: str) -> Column:
 def word_count(text: Column) -> Column:
     """Number of words in ``text``; 0 for NULL."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+SIEVE_BITS = 1 << 22
+
+
+def sieve(keys: DataFrame, key: str) -> DataFrame:
+    """A bitmap of the hashed values in ``key``, as at most 65,536 rows of 64 bits.
+
+    Its size does not depend on ``keys``, so it can always be broadcast. A very
+    large ``keys`` only makes it let more through.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(SIEVE_BITS))
+    bit = F.expr("shiftleft(1L, cast(place % 64 AS int))")
+    return keys.select(place.alias("place")).groupBy(F.floor(F.col("place") / 64).alias("sieve_word")).agg(F.bit_or(bit).alias("sieve_bits"))
+
+
+def sifted(df: DataFrame, key: Column, holes: DataFrame, name: str) -> DataFrame:
+    """``df`` with the column ``name``: false only where ``key`` is surely not among the sieve's keys.
+
+    Rows without a match then need not be shuffled to find that out.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(SIEVE_BITS))
+    word, bits = free_name(df, "sieve_word"), free_name(df, "sieve_bits")
+    holes = F.broadcast(holes.select(F.col("sieve_word").alias(word), F.col("sieve_bits").alias(bits)))
+    passes = F.coalesce(F.getbit(F.col(bits), (place % 64).cast("int")) == 1, F.lit(False))
+    return df.join(holes, F.floor(place / 64) == F.col(word), "left").withColumn(name, passes).drop(word, bits)
