@@ -147,6 +147,9 @@ def _scan(texts: pd.Series) -> pd.Series:
     return texts.map(lambda text: license_notices(text) if text else [])
 
 
+_scan = _scan.asNondeterministic()  # or else a filter on the result would scan every text again
+
+
 def find_licenses(docs: DataFrame, text_col: str = "text", notices_col: str = "notices") -> DataFrame:
     """``docs`` with an array of the license notices in each text.
 

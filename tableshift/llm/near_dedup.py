@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tableshift.llm.components import connected_components
 from tableshift.llm.shingles import mixed, shingle_sets
-from tableshift.llm.tables import column, free_name, read_table, stored
+from tableshift.llm.tables import column, free_name, read_table, sieve, sifted, stored
 
 BANDS, BAND_ROWS = 42, 6  # misses a pair of similarity 0.8 with a probability of 3 in a million
 HASHES = BANDS * BAND_ROWS
@@ -232,7 +232,9 @@ def near_duplicates(
     buckets = stored(everywhere.join(shared, "bucket", "left_semi"), "buckets")
     candidates = stored(different.join(buckets.select("node").distinct(), "node", "left_semi"), "candidates")
     texts = (
-        rows.join(candidates.select("text_key"), "text_key", "left_semi")
+        sifted(rows, F.col("text_key"), sieve(candidates, "text_key"), "candidate")
+        .where("candidate")
+        .join(candidates.select("text_key"), "text_key", "left_semi")
         .groupBy("text_key")
         .agg(F.first("text").alias("text"))
         .join(candidates.select("text_key", "node"), "text_key")
