@@ -1,7 +1,7 @@
 """Drop lines that recur across documents, matched by template instead of by exact text.
 
 Lines are parsed like log lines, by a tree of fixed depth: first by their number
-of words, then by their leading words. Words with a digit are variable fields
+of words, parted by single blanks, then by their leading words. Words with a digit are variable fields
 from the start. Inside a leaf, a word is constant where enough documents have it
 at the same position, and variable otherwise, so ``Dear Ann, your order`` and
 ``Dear Bob, your order`` share ``Dear <*> your order``. A template that enough
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableshift.llm.tables import column, free_name, read_table, stored
+from tableshift.llm.tables import column, free_name, read_table, sieve, sifted, stored
 
 # A whole word that holds a digit. It starts only at a word's start and never backtracks.
 FIELD_WORD = r"(?<!\S)[^\s0-9]*+[0-9]\S*"
@@ -29,21 +29,28 @@ LEAF = ["words", "lead"]
 
 def _masked_lines(text: Column) -> Column:
     """The lines of ``text``, fields masked; one for each of its raw lines."""
-    return F.split(F.regexp_replace(text, FIELD_WORD, FIELD), "\n")
+    masked = F.when(text.rlike("[0-9]"), F.regexp_replace(text, FIELD_WORD, FIELD)).otherwise(text)
+    return F.split(masked, "\n")
 
 
 def _words(line: Column) -> Column:
-    return F.split(line, r"\s+")
+    return F.split(line, " ")
 
 
 def _with_leaf(lines: DataFrame, depth: int) -> DataFrame:
     """Trim the column ``line``, leave out blank ones, and add the leaf each line falls into."""
     trimmed = lines.withColumn("line", F.trim("line", F.lit(BLANKS))).where("line <> ''")
     return trimmed.withColumns(
-        {"words": F.size(_words(F.col("line"))), "lead": F.array_join(F.slice(_words(F.col("line")), 1, depth), " ")}
+        {"words": F.length("line") - F.length(F.replace("line", F.lit(" "))) + 1, "lead": F.substring_index("line", " ", depth)}
     )
 
 
+def _known(held: DataFrame, lines: DataFrame) -> DataFrame:
+    """The rows of ``held`` whose trimmed ``line`` may be one of ``lines``; the others are not worth a shuffle."""
+    trimmed = held.withColumn("line", F.trim("line", F.lit(BLANKS)))
+    return sifted(trimmed, F.col("line"), sieve(lines, "line"), "known").where("known").drop("known")
+
+
 def recurring_lines(texts: DataFrame, min_docs: int, depth: int, constant_share: float) -> DataFrame:
     """``(line, template)`` for the masked lines of recurring templates in the column ``text``."""
     held = texts.select("id", "text", F.explode(F.array_distinct(_masked_lines(F.col("text")))).alias("line"))
@@ -72,7 +79,7 @@ def recurring_lines(texts: DataFrame, min_docs: int, depth: int, constant_share:
         "line-templates",
     )
     recurring = (
-        held.select("id", F.xxhash64("text").alias("text_hash"), F.trim("line", F.lit(BLANKS)).alias("line"))
+        _known(held.select("id", F.xxhash64("text").alias("text_hash"), "line"), templates)
         .join(templates, "line")
         .groupBy("template")
         .agg(F.count_distinct(F.struct("id", "text_hash")).alias("docs"))
@@ -102,23 +109,33 @@ def drop_recurring_lines(
     texts = docs.select(column(docs, id_col).alias("id"), column(docs, text_col).alias("text"))
     recurring = recurring_lines(texts, min_docs, depth, constant_share)
     row_id, row_hash, cut, dropped = (free_name(docs, c) for c in ("cut_id", "cut_hash", "cut_lines", "lines_dropped"))
-    cuts = (
-        texts.select("id", F.xxhash64("text").alias("text_hash"), F.posexplode(_masked_lines(F.col("text"))).alias("at", "line"))
-        .withColumn("line", F.trim("line", F.lit(BLANKS)))
+    cuts = texts.select(
+        "id", F.xxhash64("text").alias("text_hash"), F.posexplode(_masked_lines(F.col("text"))).alias("at", "line")
+    )
+    cuts = stored(
+        _known(cuts, recurring)
         .join(recurring, "line", "left_semi")
         .groupBy(F.col("id").alias(row_id), F.col("text_hash").alias(row_hash))
-        .agg(F.collect_set("at").alias(cut))
+        .agg(F.collect_set("at").alias(cut)),
+        "line-cuts",
     )
     text = column(docs, text_col)
     lines = F.split(text, "\n")
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(cut))
-    joined = docs.join(cuts, column(docs, id_col).eqNullSafe(F.col(row_id)) & (F.xxhash64(text) == F.col(row_hash)), "left")
-    shortened = F.when(F.col(cut).isNull(), text).otherwise(
-        F.array_join(F.transform(left, lambda at: F.get(lines, at)), "\n")
-    )
-    return joined.select(
-        *[shortened.alias(c) if c == text_col else column(docs, c) for c in docs.columns],
-        F.coalesce(F.size(cut), F.lit(0)).alias(dropped),
+    own_key = F.xxhash64(column(docs, id_col), F.xxhash64(text))
+    holes = sieve(cuts.select(F.xxhash64(row_id, row_hash).alias("key")), "key")
+    shorter = free_name(docs, "shorter")
+    marked = sifted(docs, own_key, holes, shorter)
+    same = column(docs, id_col).eqNullSafe(F.col(row_id)) & (F.xxhash64(text) == F.col(row_hash))
+    shortened = F.when(F.col(cut).isNull(), text).otherwise(F.array_join(F.transform(left, lambda at: F.get(lines, at)), "\n"))
+    whole = marked.where(~F.col(shorter)).select(*[f"`{c}`" for c in docs.columns], F.lit(0).alias(dropped))
+    return whole.unionByName(
+        marked.where(F.col(shorter))
+        .join(cuts, same, "left")
+        .select(
+            *[shortened.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns],
+            F.coalesce(F.size(cut), F.lit(0)).alias(dropped),
+        )
     )
 
 

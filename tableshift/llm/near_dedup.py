@@ -11,8 +11,8 @@
    of the links give the groups.
 
 Buckets never give all their pairs. First, every node is compared with one
-member of its buckets at a time, as long as that joins components; a large
-group of near copies falls together in a few such rounds. Then only pairs that
+member of its buckets at a time, as long as many links turn up; a large group
+of near copies falls together in a few such rounds. Then only pairs that
 lie in different components are left to compare, and all of them are.
 """
 
@@ -32,9 +32,10 @@ from tableshift.llm.components import connected_components
 from tableshift.llm.shingles import mixed, shingle_sets
 from tableshift.llm.tables import column, free_name, read_table, sieve, sifted, stored
 
-BANDS, BAND_ROWS = 42, 6  # misses a pair of similarity 0.8 with a probability of 3 in a million
+BANDS, BAND_ROWS = 48, 7  # misses a pair of similarity 0.8 with a probability of 1 in 80,000
 HASHES = BANDS * BAND_ROWS
-BATCH = 36  # signature values compared at once
+BATCH = 48  # signature values compared at once
+WORTHWHILE = 50  # one-partner rounds go on while one in so many nodes finds a link
 PAIR = ["a", "b"]
 
 _random = np.random.default_rng(20240301)
@@ -245,14 +246,17 @@ def near_duplicates(
     labels = stored(nodes.select("node", F.col("node").alias("label")), "labels")
     members, turn = _undecided(buckets, labels), 0
     while not members.isEmpty():
-        links = stored(_confirmed(_next_partners(members, turn), nodes, percent, miss_probability), "links")
-        if links.isEmpty():
+        partners = stored(_next_partners(members, turn), "partners")
+        links = stored(_confirmed(partners, nodes, percent, miss_probability), "links")
+        worthwhile = links.count() * WORTHWHILE >= partners.count()
+        if not links.isEmpty():
+            labels = _joined(labels, links)
+            members, turn = _undecided(buckets, labels), turn + 1
+        if not worthwhile:
             links = stored(_confirmed(_open_pairs(members), nodes, percent, miss_probability), "links")
             if not links.isEmpty():
                 labels = _joined(labels, links)
             break
-        labels = _joined(labels, links)
-        members, turn = _undecided(buckets, labels), turn + 1
 
     grouped = stored(
         prints.select("id", "n_shingles", "node").join(labels, "node", "left").select("id", "n_shingles", F.coalesce("label", "node").alias("label")),

@@ -188,7 +188,7 @@ def nearest_neighbours(
     trees: int = 4,
     leaf_rows: int = 1600,
     search_share: float = 1.5,
-    sample_rows: int = 5_000,
+    sample_rows: int = 20_000,
     seed: int = 0,
 ) -> DataFrame:
     """The ``k`` nearest other vectors of each row for which the SQL condition ``is_query`` holds.
