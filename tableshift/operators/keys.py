@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableshift.operators.joins import skew_join
-from tableshift.session import broadcast_rows, reliable_checkpoint
+from tableshift.session import reliable_checkpoint
 
 _MID = "_ts_mid"
 _PID = "_ts_pid"
@@ -21,7 +21,6 @@ def dense_index(
     order: Sequence[Column],
     name: str = "index",
     partitions: int | None = None,
-    single_task_rows: int | None = None,
 ) -> DataFrame:
     """Number the rows 1..N, consecutively, in the total order ``order``.
 
@@ -35,17 +34,10 @@ def dense_index(
     partition count. The partitioned rows are checkpointed before positions are
     read, so a recomputation after a lost executor sees the same layout.
 
-    When the rows are counted and found to be at most ``single_task_rows``
-    (default: the session's broadcast bound), one sorted window numbers them
-    directly; the count is what bounds that task. Either way the result
-    reads from checkpointed rows, so later joins reuse them instead of
-    recomputing the input.
+    The result reads from the checkpointed rows, so later joins reuse them
+    instead of recomputing the input.
     """
     spark = df.sparkSession
-    limit = broadcast_rows(spark) if single_task_rows is None else single_task_rows
-    if limit > 0 and df.count() <= limit:
-        numbered = df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
-        return reliable_checkpoint(numbered)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = reliable_checkpoint(
         df.repartitionByRange(n, *order)

@@ -59,10 +59,13 @@ def null_profile(df: DataFrame, table: str) -> DataFrame:
 
 def _sketch_input(f: T.StructField):
     """Sketches take integers, longs and strings; other values are hashed by
-    their exact text form, which keeps distinct values distinct."""
+    their exact text form, which keeps distinct values distinct. Strings get a
+    first character, since a sketch passes over empty ones."""
     c = F.col(f.name)
-    if isinstance(f.dataType, (T.IntegerType, T.LongType, T.StringType)):
+    if isinstance(f.dataType, (T.IntegerType, T.LongType)):
         return c
+    if isinstance(f.dataType, T.StringType):
+        return F.concat(F.lit("="), c)
     if isinstance(f.dataType, (T.ByteType, T.ShortType)):
         return c.cast("int")
     return c.cast("string")

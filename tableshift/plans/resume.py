@@ -5,7 +5,8 @@ each committed append it records the last finished range in a small progress
 table beside the target. A resumed load reads that record (or, without one,
 derives it from the largest id already loaded, since ranges finish whole),
 appends only the ranges above it in one parallel job and records the new
-progress. Finished ranges are never reloaded, so every row lands once.
+progress. Whichever of the two is further counts, so neither a missing nor an
+outdated record loads a range twice. Finished ranges are never reloaded, so every row lands once.
 """
 
 from __future__ import annotations
@@ -36,15 +37,15 @@ def record_progress(spark: SparkSession, table_dir: str, finished_batches: int,
 
 def finished_batches(spark: SparkSession, table_dir: str, width: int = DEFAULT_WIDTH) -> int:
     """How many leading key ranges are already loaded."""
-    marker = progress_path(table_dir)
+    marker, recorded = progress_path(table_dir), 0
     if is_dir(spark, marker):
-        row = spark.read.parquet(marker).agg(F.max("last_batch").alias("b")).first()
-        if row.b is not None:
-            return int(row.b) + 1
+        row = spark.read.schema(PROGRESS_SCHEMA).parquet(marker).agg(F.max("last_batch").alias("b")).first()
+        recorded = 0 if row.b is None else int(row.b) + 1
     if not is_dir(spark, table_dir):
-        return 0
+        return recorded
     top = spark.read.schema(TARGETS["shop_order"].schema).parquet(table_dir).agg(F.max("id").alias("m")).first().m
-    return 0 if top is None or top <= 0 else -(-int(top) // width)
+    # A load that stopped between its append and its record has more than it recorded.
+    return max(recorded, 0 if top is None or top <= 0 else -(-int(top) // width))
 
 
 def resume_order_load(

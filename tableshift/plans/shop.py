@@ -17,6 +17,7 @@ Semantics kept from the legacy load on purpose:
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -318,18 +319,20 @@ def shop_comment_from(comments: DataFrame, items: DataFrame, orders: DataFrame)
 
 
 # --------------------------------------------------------------------------- jobs
-def _out(spark: SparkSession, job: str, table: str) -> str:
-    return posixpath.join(target_root(spark), job, table)
+def _out(spark: SparkSession, source_dir: str, job: str, table: str) -> str:
+    """Each source has a folder of its own, so a run over one leaves the other's tables alone."""
+    tag = hashlib.sha1(source_dir.encode()).hexdigest()[:12]
+    return posixpath.join(target_root(spark), f"{job}-{tag}", table)
 
 
-def _write(spark: SparkSession, job: str, table: str, df: DataFrame) -> DataFrame:
-    return replace_table(df, _out(spark, job, table))
+def _write(spark: SparkSession, source_dir: str, job: str, table: str, df: DataFrame) -> DataFrame:
+    return replace_table(df, _out(spark, source_dir, job, table))
 
 
 def migrate_areas(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace ``shop_areas`` with the legacy area tree."""
     areas = read_legacy(spark, source_dir, "legacy_areas")
-    return _write(spark, "migrate_areas", "shop_areas", shop_areas_from(areas))
+    return _write(spark, source_dir, "migrate_areas", "shop_areas", shop_areas_from(areas))
 
 
 def migrate_users(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -339,75 +342,75 @@ def migrate_users(spark: SparkSession, source_dir: str) -> DataFrame:
     lists every non-NULL email held by more than one written row.
     """
     users = read_legacy(spark, source_dir, "legacy_users")
-    written = _write(spark, "migrate_users", "shop_user", shop_user_from(users))
+    written = _write(spark, source_dir, "migrate_users", "shop_user", shop_user_from(users))
     replace_table(
-        duplicate_values(written, "email"), _out(spark, "migrate_users", "_reports/duplicate_emails")
+        duplicate_values(written, "email"), _out(spark, source_dir, "migrate_users", "_reports/duplicate_emails")
     )
     return written
 
 
 def migrate_members(spark: SparkSession, source_dir: str) -> DataFrame:
     users = read_legacy(spark, source_dir, "legacy_users")
-    return _write(spark, "migrate_members", "shop_member", shop_member_from(users))
+    return _write(spark, source_dir, "migrate_members", "shop_member", shop_member_from(users))
 
 
 def migrate_members_ci(spark: SparkSession, source_dir: str) -> DataFrame:
     users = read_legacy(spark, source_dir, "legacy_users")
-    return _write(spark, "migrate_members_ci", "shop_member", shop_member_from(users, True))
+    return _write(spark, source_dir, "migrate_members_ci", "shop_member", shop_member_from(users, True))
 
 
 def migrate_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     orders = read_legacy(spark, source_dir, "legacy_orders")
-    return _write(spark, "migrate_orders", "shop_order", shop_order_from(orders))
+    return _write(spark, source_dir, "migrate_orders", "shop_order", shop_order_from(orders))
 
 
 def migrate_order_goods(spark: SparkSession, source_dir: str) -> DataFrame:
     items = read_legacy(spark, source_dir, "legacy_order_items")
-    return _write(spark, "migrate_order_goods", "shop_order_goods", shop_order_goods_from(items))
+    return _write(spark, source_dir, "migrate_order_goods", "shop_order_goods", shop_order_goods_from(items))
 
 
 def migrate_coupons(spark: SparkSession, source_dir: str) -> DataFrame:
     coupons = read_legacy(spark, source_dir, "legacy_coupons")
-    return _write(spark, "migrate_coupons", "shop_coupon", shop_coupon_from(coupons))
+    return _write(spark, source_dir, "migrate_coupons", "shop_coupon", shop_coupon_from(coupons))
 
 
 def migrate_coupons_ci(spark: SparkSession, source_dir: str) -> DataFrame:
     coupons = read_legacy(spark, source_dir, "legacy_coupons")
-    return _write(spark, "migrate_coupons_ci", "shop_coupon", shop_coupon_from(coupons, True))
+    return _write(spark, source_dir, "migrate_coupons_ci", "shop_coupon", shop_coupon_from(coupons, True))
 
 
 def migrate_coupon_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace ``shop_coupon`` and then ``shop_coupon_number``, which refers to it."""
     coupons = read_legacy(spark, source_dir, "legacy_coupons")
-    campaigns = _write(spark, "migrate_coupon_numbers", "shop_coupon", shop_coupon_from(coupons))
+    campaigns = _write(spark, source_dir, "migrate_coupon_numbers", "shop_coupon", shop_coupon_from(coupons))
     numbers = shop_coupon_number_from(coupons, campaigns)
-    return _write(spark, "migrate_coupon_numbers", "shop_coupon_number", numbers)
+    return _write(spark, source_dir, "migrate_coupon_numbers", "shop_coupon_number", numbers)
 
 
 def migrate_coupon_numbers_ci(spark: SparkSession, source_dir: str) -> DataFrame:
     coupons = read_legacy(spark, source_dir, "legacy_coupons")
     campaigns = _write(
-        spark, "migrate_coupon_numbers_ci", "shop_coupon", shop_coupon_from(coupons, True)
+        spark, source_dir, "migrate_coupon_numbers_ci", "shop_coupon", shop_coupon_from(coupons, True)
     )
     numbers = shop_coupon_number_from(coupons, campaigns, True)
-    return _write(spark, "migrate_coupon_numbers_ci", "shop_coupon_number", numbers)
+    return _write(spark, source_dir, "migrate_coupon_numbers_ci", "shop_coupon_number", numbers)
 
 
 def migrate_refunds(spark: SparkSession, source_dir: str) -> DataFrame:
     """Empty ``shop_refundment_doc``, keeping its schema (no rows are loaded)."""
-    path = _out(spark, "migrate_refunds", "shop_refundment_doc")
+    path = _out(spark, source_dir, "migrate_refunds", "shop_refundment_doc")
     return truncate_table(spark, path, TARGETS["shop_refundment_doc"].schema)
 
 
 def migrate_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     notifies = read_legacy(spark, source_dir, "legacy_alipay_notifies")
-    return _write(spark, "migrate_payments", "shop_collection_doc", shop_collection_doc_from(notifies))
+    return _write(spark, source_dir, "migrate_payments", "shop_collection_doc", shop_collection_doc_from(notifies))
 
 
 def migrate_payments_ci(spark: SparkSession, source_dir: str) -> DataFrame:
     notifies = read_legacy(spark, source_dir, "legacy_alipay_notifies")
     return _write(
-        spark, "migrate_payments_ci", "shop_collection_doc", shop_collection_doc_from(notifies, True)
+        spark, source_dir, "migrate_payments_ci", "shop_collection_doc", shop_collection_doc_from(notifies, True)
     )
 
 
@@ -415,4 +418,4 @@ def migrate_comments(spark: SparkSession, source_dir: str) -> DataFrame:
     comments = read_legacy(spark, source_dir, "legacy_comments")
     items = read_legacy(spark, source_dir, "legacy_order_items")
     orders = read_legacy(spark, source_dir, "legacy_orders")
-    return _write(spark, "migrate_comments", "shop_comment", shop_comment_from(comments, items, orders))
+    return _write(spark, source_dir, "migrate_comments", "shop_comment", shop_comment_from(comments, items, orders))
