@@ -123,10 +123,10 @@ def test_user_load_reports_duplicate_emails(spark, sf_dir):
     import os
 
     from tableshift.plans import quality
-    from tableshift.session import target_root
 
-    shop.migrate_users(spark, sf_dir)
-    report = spark.read.parquet(os.path.join(target_root(spark), "migrate_users", "_reports", "duplicate_emails"))
+    written = shop.migrate_users(spark, sf_dir)
+    folder = os.path.dirname(os.path.dirname(written.inputFiles()[0]))
+    report = spark.read.parquet(os.path.join(folder, "_reports", "duplicate_emails"))
     assert sorted(report.collect()) == sorted(quality.check_unique_email(spark, sf_dir).collect())
     assert report.count() > 0
 
