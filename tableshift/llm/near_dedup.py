@@ -25,7 +25,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableshift.llm.components import connected_components
@@ -35,7 +35,7 @@ from tableshift.llm.tables import column, free_name, read_table, sieve, sifted,
 BANDS, BAND_ROWS = 48, 7  # misses a pair of similarity 0.8 with a probability of 1 in 80,000
 HASHES = BANDS * BAND_ROWS
 BATCH = 48  # signature values compared at once
-WORTHWHILE = 50  # one-partner rounds go on while one in so many nodes finds a link
+WORTHWHILE = 8  # one-partner rounds go on while one in so many nodes finds a link
 PAIR = ["a", "b"]
 
 _random = np.random.default_rng(20240301)
@@ -61,44 +61,34 @@ def _bucket_keys(values: np.ndarray) -> np.ndarray:
 
 
 def _prints(words: int):
-    """Arrow batches of ``(id, text_key, text)`` to ``(id, text_key, n_shingles, node, signature)``."""
+    """Arrow batches of ``(id, text_key, text)`` to ``(id, text_key, n_shingles, node, keys)``, a key for each band."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, nodes, signatures = [], [], []
+            counts, nodes, keys = [], [], []
             for shingles in shingle_sets(batch.column("text"), words):
                 counts.append(len(shingles))
                 nodes.append(blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
-                signatures.append(signature(shingles).tobytes() if len(shingles) else None)
+                keys.append(_bucket_keys(signature(shingles)) if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("text_key"), pa.array(counts, pa.int64()), pa.array(nodes, pa.binary()), pa.array(signatures, pa.binary())],
-                ["id", "text_key", "n_shingles", "node", "signature"],
+                [batch.column("id"), batch.column("text_key"), pa.array(counts, pa.int64()), pa.array(nodes, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
+                ["id", "text_key", "n_shingles", "node", "keys"],
             )
 
     return run
 
 
-def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(node, signature)`` to one ``(bucket, node)`` row for each band."""
-    for batch in batches:
-        for start in range(0, len(batch), 1000):
-            part = batch.slice(start, 1000)
-            keys = [_bucket_keys(np.frombuffer(s, np.uint32)) for s in part.column("signature").to_pylist()]
-            nodes = part.column("node").take(pa.array(np.repeat(np.arange(len(part)), BANDS)))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), nodes], ["bucket", "node"])
-
-
 def _sets(words: int):
-    """Arrow batches of ``(node, text)`` to ``(node, shingles)``."""
+    """Arrow batches of ``(node, text)`` to ``(node, signature, shingles)``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.slice(start, 500)
-                sets = [s.view(np.int64) for s in shingle_sets(part.column("text"), words)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("node"), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"]
-                )
+                sets = list(shingle_sets(part.column("text"), words))
+                signatures = pa.array([signature(s).tobytes() for s in sets], pa.binary())
+                shingles = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([part.column("node"), signatures, shingles], ["node", "signature", "shingles"])
 
     return run
 
@@ -153,38 +143,43 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, percent: int, miss_probabilit
     return beside(likely, "shingles").where(100 * shared >= percent * union).select(PAIR)
 
 
-def _next_partners(members: DataFrame, turn: int) -> DataFrame:
+def _sizes_allow(one: str, other: str, percent: int) -> Column:
+    """Whether sets of these sizes can share ``percent`` of their union at all."""
+    return 100 * F.least(one, other) >= percent * F.greatest(one, other)
+
+
+def _next_partners(members: DataFrame, turn: int, percent: int) -> DataFrame:
     """For each node one member, of another component, of one of its buckets; others each turn."""
     order = F.xxhash64("node", F.lit(turn))
     leaders = members.groupBy("bucket").agg(
-        F.min(F.struct(order.alias("order"), F.col("node").alias("leader"), F.col("label").alias("leading"))).alias("first")
+        F.min(F.struct(order.alias("order"), F.col("node").alias("leader"), F.col("label").alias("leading"), F.col("size").alias("leading_size"))).alias("first")
     )
     return (
         members.join(leaders.select("bucket", "first.*"), "bucket")
-        .where("label <> leading")
+        .where((F.col("label") != F.col("leading")) & _sizes_allow("size", "leading_size", percent))
         .groupBy(F.col("node").alias("a"))
         .agg(F.min(F.struct("order", "leader")).alias("first"))
         .select("a", F.col("first.leader").alias("b"))
     )
 
 
-def _open_pairs(members: DataFrame) -> DataFrame:
-    """All pairs of a bucket's members that lie in different components."""
+def _open_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """All pairs of a bucket's members that lie in different components and are near enough in size."""
     sizes = members.groupBy("bucket", "label").count()
     main = sizes.groupBy("bucket").agg(F.max(F.struct("count", "label")).alias("most"))
     marked = members.join(main.select("bucket", F.col("most.label").alias("main")), "bucket")
     # Members of the largest component only meet the others, never each other.
-    one = marked.where("label <> main").select("bucket", F.col("node").alias("a"), F.col("label").alias("label_a"), "main")
-    other = members.select("bucket", F.col("node").alias("b"), F.col("label").alias("label_b"))
-    met = one.join(other, "bucket").where("label_a <> label_b AND (label_b = main OR a < b)")
+    one = marked.where("label <> main").select("bucket", F.col("node").alias("a"), F.col("label").alias("label_a"), F.col("size").alias("size_a"), "main")
+    other = members.select("bucket", F.col("node").alias("b"), F.col("label").alias("label_b"), F.col("size").alias("size_b"))
+    met = one.join(other, "bucket").where("label_a <> label_b AND (label_b = main OR a < b)").where(_sizes_allow("size_a", "size_b", percent))
     return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _undecided(buckets: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(bucket, node, label)`` of the buckets whose members are in several components."""
+    """``(bucket, node, size, label)`` of the buckets whose members are in several components."""
     members = buckets.join(labels, "node")
     mixed_up = members.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-    return stored(members.join(mixed_up.select("bucket"), "bucket", "left_semi").select("bucket", "node", "label"), "undecided")
+    return stored(members.join(mixed_up.select("bucket"), "bucket", "left_semi").select("bucket", "node", "size", "label"), "undecided")
 
 
 def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -194,7 +189,7 @@ def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
         ends = ends.join(labels.select(F.col("node").alias(end), F.col("label").alias(f"label_{end}")), end)
     merged = connected_components(ends.select(F.col("label_a").alias("a"), F.col("label_b").alias("b")))
     merged = merged.select(F.col("node").alias("label"), F.col("label").alias("new"))
-    return stored(labels.join(merged, "label", "left").select("node", F.coalesce("new", "label").alias("label")), "labels")
+    return stored(labels.join(merged, "label", "left").select("node", "size", F.coalesce("new", "label").alias("label")), "labels")
 
 
 def near_duplicates(
@@ -221,17 +216,21 @@ def near_duplicates(
     id_type = rows.schema["id"].dataType.simpleString()
     prints = stored(
         rows.mapInArrow(
-            _prints(words), f"id {id_type}, text_key string, n_shingles long, node binary, signature binary"
+            _prints(words), f"id {id_type}, text_key string, n_shingles long, node binary, keys array<long>"
         ),
         "shingle-prints",
     )
-    different = prints.where("node IS NOT NULL").groupBy("node").agg(
-        F.first("signature").alias("signature"), F.min("text_key").alias("text_key")
+    different = stored(
+        prints.where("node IS NOT NULL").groupBy("node").agg(F.first("keys").alias("keys"), F.min("text_key").alias("text_key")),
+        "nodes",
+    )
+    everywhere = different.select("node", F.explode("keys").alias("bucket"))
+    shared = stored(everywhere.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket"), "shared-buckets")
+    buckets = stored(
+        sifted(everywhere, F.col("bucket"), sieve(shared, "bucket"), "likely").where("likely").select("bucket", "node").join(shared, "bucket", "left_semi"),
+        "buckets",
     )
-    everywhere = different.select("node", "signature").mapInArrow(_buckets, "bucket long, node binary")
-    shared = everywhere.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    buckets = stored(everywhere.join(shared, "bucket", "left_semi"), "buckets")
-    candidates = stored(different.join(buckets.select("node").distinct(), "node", "left_semi"), "candidates")
+    candidates = stored(different.select("node", "text_key").join(buckets.select("node").distinct(), "node", "left_semi"), "candidates")
     texts = (
         sifted(rows, F.col("text_key"), sieve(candidates, "text_key"), "candidate")
         .where("candidate")
@@ -240,26 +239,26 @@ def near_duplicates(
         .agg(F.first("text").alias("text"))
         .join(candidates.select("text_key", "node"), "text_key")
     )
-    sets = texts.select("node", "text").mapInArrow(_sets(words), "node binary, shingles array<long>")
-    nodes = stored(candidates.select("node", "signature").join(sets, "node"), "candidate-sets")
+    sets = texts.select("node", "text").mapInArrow(_sets(words), "node binary, signature binary, shingles array<long>")
+    nodes = stored(sets, "candidate-sets")
 
-    labels = stored(nodes.select("node", F.col("node").alias("label")), "labels")
+    labels = stored(nodes.select("node", F.size("shingles").alias("size"), F.col("node").alias("label")), "labels")
     members, turn = _undecided(buckets, labels), 0
     while not members.isEmpty():
-        partners = stored(_next_partners(members, turn), "partners")
+        partners = stored(_next_partners(members, turn, percent), "partners")
         links = stored(_confirmed(partners, nodes, percent, miss_probability), "links")
         worthwhile = links.count() * WORTHWHILE >= partners.count()
         if not links.isEmpty():
             labels = _joined(labels, links)
             members, turn = _undecided(buckets, labels), turn + 1
         if not worthwhile:
-            links = stored(_confirmed(_open_pairs(members), nodes, percent, miss_probability), "links")
+            links = stored(_confirmed(_open_pairs(members, percent), nodes, percent, miss_probability), "links")
             if not links.isEmpty():
                 labels = _joined(labels, links)
             break
 
     grouped = stored(
-        prints.select("id", "n_shingles", "node").join(labels, "node", "left").select("id", "n_shingles", F.coalesce("label", "node").alias("label")),
+        prints.select("id", "n_shingles", "node").join(labels.select("node", "label"), "node", "left").select("id", "n_shingles", F.coalesce("label", "node").alias("label")),
         "labelled",
     )
     groups = stored(
