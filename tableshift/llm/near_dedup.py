@@ -247,8 +247,10 @@ def near_duplicates(
     while not members.isEmpty():
         partners = stored(_next_partners(members, turn, percent), "partners")
         links = stored(_confirmed(partners, nodes, percent, miss_probability), "links")
-        worthwhile = links.count() * WORTHWHILE >= partners.count()
-        if not links.isEmpty():
+        # Without partners there are no links either: the sizes of all leaders may differ too much.
+        n_links = links.count()
+        worthwhile = n_links > 0 and n_links * WORTHWHILE >= partners.count()
+        if n_links:
             labels = _joined(labels, links)
             members, turn = _undecided(buckets, labels), turn + 1
         if not worthwhile:

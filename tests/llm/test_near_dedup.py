@@ -47,6 +47,14 @@ def test_odd_tables(spark):
     assert sorted((r.component_id, r.kept) for r in near_duplicates(repeated).collect()) == [(3, True)] * 3
 
 
+def test_candidates_too_different_in_size(spark):
+    words = [f"w{i}" for i in range(200)]
+    # The first two share a bucket, but neither can be the other's partner.
+    rows = [(1, " ".join(words)), (2, " ".join(words[:140])), (3, "nothing of the kind")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in near_duplicates(docs).collect()} == brute_force(rows, 5, 80)
+
+
 def test_pruning_keeps_likely_pairs():
     assert least_agreements(48, 0.8, 1e-6) < 0.8 * 48
     assert least_agreements(48, 0.8, 1e-6) > least_agreements(48, 0.8, 1e-12)
