@@ -2,10 +2,12 @@
 
 Lines are parsed like log lines, by a tree of fixed depth: first by their number
 of words, parted by single blanks, then by their leading words. Words with a digit are variable fields
-from the start. Inside a leaf, a word is constant where enough documents have it
-at the same position, and variable otherwise, so ``Dear Ann, your order`` and
-``Dear Bob, your order`` share ``Dear <*> your order``. A template that enough
-documents hold is boilerplate, and its lines go.
+from the start. Each line keeps the words that most documents of its leaf have at
+the same position, as many as a template needs, and the rarer ones are variable, so
+``Dear Ann, your order`` and ``Dear Bob, your order`` share ``Dear <*> your order``.
+Words are only compared with others of their line, so a name stays variable however
+many documents hold it. A template that enough documents hold is boilerplate, and
+its lines go.
 
 Leaves that few documents reach are left out before any word is looked at, which
 keeps ordinary prose out of the later steps. Equal lines are counted once per
@@ -65,17 +67,18 @@ def recurring_lines(texts: DataFrame, min_docs: int, depth: int, constant_share:
     )
     placed = _with_leaf(lines, depth).select("line", "docs", *LEAF, F.posexplode(_words(F.col("line"))).alias("at", "word"))
     position = [*LEAF, "at", "word"]
-    constants = placed.groupBy(*position).agg(F.sum("docs").alias("n")).where(F.col("n") >= min_docs)
-    constants = constants.select(*position, F.col("word").alias("constant"))
+    common = placed.where(F.col("word") != FIELD).groupBy(*position).agg(F.sum("docs").alias("n")).where(F.col("n") >= min_docs)
+    needed = F.greatest(F.lit(1), F.ceil(constant_share * F.size("parts"))).cast("int")
+    # Lines that agree on more words than needed also agree on the commonest of them.
+    rarest = F.get(F.sort_array("parts.n", asc=False), needed - 1)
     templates = stored(
-        placed.join(constants, position, "left")
+        placed.join(common, position, "left")
         .groupBy("line")
-        .agg(
-            F.array_sort(F.collect_list(F.struct("at", F.coalesce("constant", F.lit(FIELD)).alias("word")))).alias("parts"),
-            F.count(F.when(F.col("constant") != FIELD, 1)).alias("constants"),
-        )
-        .where(F.col("constants") >= constant_share * F.size("parts"))
-        .select("line", F.array_join(F.col("parts.word"), " ").alias("template")),
+        .agg(F.array_sort(F.collect_list(F.struct("at", "word", "n"))).alias("parts"))
+        .withColumn("rarest", rarest)
+        .where("rarest IS NOT NULL")
+        .withColumn("parts", F.transform("parts", lambda part: F.when(part["n"] >= F.col("rarest"), part["word"]).otherwise(FIELD)))
+        .select("line", F.array_join("parts", " ").alias("template")),
         "line-templates",
     )
     recurring = (

@@ -20,5 +20,12 @@ def test_drops_templates_only(spark):
     assert got == sorted(want, key=lambda row: (row[0], row[1] or ""))
 
 
+def test_fields_stay_variable_at_any_size(spark):
+    for n_docs, n_names in ((300, 100), (3000, 200)):
+        rows = [(i, f"This page was written by N{chr(65 + i % n_names)} for S{chr(65 + i // n_names % 15)}", None, 0) for i in range(n_docs)]
+        left = drop_recurring_lines(spark.createDataFrame(rows, SCHEMA))
+        assert left.where("lines_dropped_ = 1").count() == n_docs
+
+
 def test_empty_table(spark):
     assert drop_recurring_lines(spark.createDataFrame([], SCHEMA)).collect() == []
