@@ -33,6 +33,8 @@ ENDS = {
     "thead": {"thead", "tbody", "tfoot"}, "tbody": {"thead", "tbody", "tfoot"}, "tfoot": {"thead", "tbody", "tfoot"},
     "body": {"head"},
 }
+# What may stand in a head; any other tag or text ends it.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 BARRIERS = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "option": {"select"}}
 INVISIBLE = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
 SPACES = re.compile(r"[ \t\n\r\f]+")
@@ -87,6 +89,8 @@ class _Layout(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
             return
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.close_last()
         if tag in BLOCKS:
             self.imply({"p"}, {"table", "td", "th", "caption", "button"})
         if tag in ENDS:
@@ -104,11 +108,15 @@ class _Layout(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag in ("svg", "math"):  # the slash means nothing on HTML's own elements
+            self.close_last()
 
     def handle_endtag(self, tag: str) -> None:
         self.imply({tag}, {"table"} if tag not in ("table", "html", "body") else set())
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and SPACES.sub("", data):
+            self.close_last()
         here = self.open[-1]
         if not here.hidden:
             here.run.append(data if here.pre else data.replace("\v", " "))

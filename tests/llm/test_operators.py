@@ -98,6 +98,12 @@ def test_page_text(spark):
     assert [r.text_ for r in extract_text(pages).orderBy("page_id").collect()][1:] == [None, ""]
 
 
+def test_page_without_optional_tags():
+    assert visible_text("<html><head><meta charset=utf-8><title>x</title>\n<style>p{}</style><p>One<p>Two") == "One\n\nTwo"
+    assert visible_text("<head><title>x</title> Only text") == "Only text"
+    assert visible_text("<div>a <svg/>b <svg><path/><text>no</text></svg>c</div>") == "a b c"
+
+
 def test_quality_separates_held_out_texts(spark):
     random = np.random.default_rng(3)
     word = lambda: "".join(random.choice(list("abcdefgh"), 5))
