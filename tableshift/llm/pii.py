@@ -32,8 +32,28 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # An address that names a person's login: scheme, user, optional password, host.
 LOGIN_ADDRESS = re.compile(r"[A-Za-z0-9._%+~-]+(?::[^\s/@]*)?@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*(?::[0-9]+)?(?:/[^\s<>\"]*)?")
-# An IBAN: country, two check digits, up to 30 more characters, in groups or not.
-IBAN = re.compile(r"[\s:=#]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
+# Characters in an IBAN of each country.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+        21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+        24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR",
+        27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+# An IBAN: country, two check digits and the country's number of characters, in groups or not.
+# Codes of other countries take up to 30 more characters.
+IBAN = re.compile(
+    r"[\s:=#]{0,3}((?:"
+    + "|".join(
+        rf"(?:{'|'.join(c for c, n in IBAN_LENGTHS.items() if n == length)})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length in sorted(set(IBAN_LENGTHS.values()))
+    )
+    + rf"|(?!{'|'.join(IBAN_LENGTHS)})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]){{11,30}}))(?![A-Za-z0-9])"
+)
 
 SCHEMES = ("http://", "https://", "ftp://", "sftp://", "ssh://")
 ACCOUNT_CUES = ("IBAN", "iban", "Iban")

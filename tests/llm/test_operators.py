@@ -81,6 +81,13 @@ def test_personal_data_equals_patterns(spark):
     assert got == [[("email", 5, 18), ("card", 20, 39)], [("email", 11, 26), ("address", 0, 28)], [], [], []]
 
 
+def test_account_before_other_codes():
+    # A published sample account and a made-up bank code.
+    text = "IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX"
+    assert personal_spans(text) == [("account", 5, 32)]
+    assert personal_spans("IBAN: DE89370400440532013000 12") == [("account", 6, 28)]
+
+
 def test_licenses(spark):
     docs = odd_docs(spark, "Words.\nReleased under the MIT license!\nLicensed under CC BY-NC 4.0.", "No license here.")
     rows = find_licenses(docs).orderBy("doc_id").collect()
