@@ -4,7 +4,8 @@ Words such as ``license`` or ``warranty`` mark where a notice may stand. The
 block around such a word is compressed by itself and then with each template as
 a raw zstandard dictionary; the more a template shortens it, the likelier the
 block holds that notice. The best ones are confirmed by aligning their words
-with the block's, which also gives the exact differences in wording.
+with the block's, which also gives the exact differences in wording. A notice that
+names another version or variant of the license is not confirmed.
 """
 
 from __future__ import annotations
@@ -60,6 +61,12 @@ All rights reserved.
 }
 CUE = re.compile(r"licen[sc]|copyright|hereby granted|free software|redistribution|rights reserved|creative commons", re.I)
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
+# Words that tell a license from its variants, by what they stand for.
+VARIANTS = {
+    "lesser": "lesser", "library": "library", "affero": "affero", "sharealike": "sa", "sa": "sa", "noncommercial": "nc",
+    "nc": "nc", "noderivatives": "nd", "noderivs": "nd", "nd": "nd",
+}
+VERSION = re.compile(r"v?([0-9]+(?:\.[0-9]+)*?)(?:\.0)*")
 LEVEL = 19  # lower levels skip over text that compresses badly and miss notices in it
 NOTICES_TYPE = T.ArrayType(
     T.StructType()
@@ -104,6 +111,23 @@ def _confirm(template: list[str], words: list[str]) -> tuple[int, int, int, list
     return first + start, first + end, sum(m.size for m in same), missing, added
 
 
+def _variants(words: list[str]) -> set[str]:
+    return {VARIANTS[part] for word in words for part in word.split("-") if part in VARIANTS}
+
+
+def _versions(words: list[str]) -> set[str]:
+    return {found[1] for word in words if (found := VERSION.fullmatch(word))}
+
+
+def _same_license(name: str, template: list[str], words: list[str], after: list[str]) -> bool:
+    """Whether ``words`` name the variant and the version that ``template`` does.
+
+    A version written otherwise, as in ``v3.0``, may be the word ``after`` them.
+    """
+    version = _versions([name.rsplit("-", 1)[-1]]) & _versions(template)
+    return _variants(template) == _variants(words) and version <= _versions(words + after)
+
+
 def _notice_at(text: str, low: int, cue: int, least_gain: float, least_shared: float) -> dict | None:
     """The notice around the character ``cue``, from ``low`` on, that shares most words with its template."""
     plain, ranked = zstandard.ZstdCompressor(LEVEL), []
@@ -117,8 +141,9 @@ def _notice_at(text: str, low: int, cue: int, least_gain: float, least_shared: f
         if gain <= least_gain:
             break
         block = list(WORD.finditer(text, first, last))
-        start, end, shared, missing, added = _confirm(template, [w[0].lower() for w in block])
-        if shared >= least_shared * len(template) and shared > most:
+        words = [w[0].lower() for w in block]
+        start, end, shared, missing, added = _confirm(template, words)
+        if shared >= least_shared * len(template) and shared > most and _same_license(name, template, words[start:end], words[end : end + 1]):
             most = shared
             best = {
                 "license": name, "start": block[start].start(), "end": block[end - 1].end(),
@@ -132,7 +157,7 @@ def license_notices(text: str, least_gain: float = 0.1, least_shared: float = 0.
 
     Templates are tried in order of the bytes they save, in terms of their own
     compressed size, as long as that is above ``least_gain``. A notice needs
-    ``least_shared`` of its template's words.
+    ``least_shared`` of its template's words, and its version and variant.
     """
     found, past = [], 0
     for cue in CUE.finditer(text):

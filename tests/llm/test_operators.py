@@ -96,6 +96,16 @@ def test_licenses(spark):
     assert (changed["license"], changed["missing"], changed["added"]) == ("GPL-3.0", ["version"], ["release"])
 
 
+def test_licenses_tell_neighbours_apart():
+    names = lambda text: [n["license"] for n in license_notices(text)]
+    gnu = "This work is licensed under the GNU {}General Public License, version {}."
+    assert names(gnu.format("", "3")) == names(gnu.format("", "v3.0")) == ["GPL-3.0"]
+    for other in (gnu.format("", "2"), gnu.format("Lesser ", "3"), gnu.format("Affero ", "3")):
+        assert "GPL-3.0" not in names(other)
+    assert "Apache-2.0" not in names("Licensed under the Apache License, Version 1.1.")
+    assert not {"CC-BY-4.0", "CC-BY-NC-4.0"} & set(names("Licensed under CC BY-SA 4.0."))
+
+
 def test_page_text(spark):
     page = "<title>x</title><h1>A <b>b</b></h1><p>One<p>Two<br>three<i hidden>no</i><ul><li>a<li>b<ol><li>c</ol></ul><table><tr><th>N<th>Age<tr><td>Long<td>5</table>"
     assert visible_text(page) == "A b\n\nOne\n\nTwo\nthree\n\n- a\n- b\n  1. c\n\nN     Age\nLong  5"
