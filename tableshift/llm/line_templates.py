@@ -53,11 +53,24 @@ def _known(held: DataFrame, lines: DataFrame) -> DataFrame:
     return sifted(trimmed, F.col("line"), sieve(lines, "line"), "known").where("known").drop("known")
 
 
-def recurring_lines(texts: DataFrame, min_docs: int, depth: int, constant_share: float) -> DataFrame:
+def _in_two_texts(is_long: Column) -> Column:
+    """Aggregate: whether the long lines among the rows come from different texts."""
+    text = F.when(is_long, F.col("text_hash"))
+    return F.coalesce(F.min(text) < F.max(text), F.lit(False))
+
+
+def recurring_lines(texts: DataFrame, min_docs: int, depth: int, constant_share: float, long_words: int) -> DataFrame:
     """``(line, template)`` for the masked lines of recurring templates in the column ``text``."""
-    held = texts.select("id", "text", F.explode(F.array_distinct(_masked_lines(F.col("text")))).alias("line"))
+    held = texts.withColumn("text_hash", F.xxhash64("text")).select(
+        "id", "text_hash", F.explode(F.array_distinct(_masked_lines(F.col("text")))).alias("line")
+    )
+    is_long = F.col("words") >= long_words
     leaves = stored(
-        _with_leaf(held.select("line"), depth).groupBy(*LEAF).count().where(F.col("count") >= min_docs).select(*LEAF),
+        _with_leaf(held.select("text_hash", "line"), depth)
+        .groupBy(*LEAF)
+        .agg(F.count(F.lit(1)).alias("docs"), _in_two_texts(is_long).alias("in_two"))
+        .where((F.col("docs") >= min_docs) | F.col("in_two"))
+        .select(*LEAF),
         "busy-leaves",
     )
     # The leaf follows from the line, so grouping by the line alone keeps a busy leaf spread out.
@@ -67,26 +80,30 @@ def recurring_lines(texts: DataFrame, min_docs: int, depth: int, constant_share:
     )
     placed = _with_leaf(lines, depth).select("line", "docs", *LEAF, F.posexplode(_words(F.col("line"))).alias("at", "word"))
     position = [*LEAF, "at", "word"]
-    common = placed.where(F.col("word") != FIELD).groupBy(*position).agg(F.sum("docs").alias("n")).where(F.col("n") >= min_docs)
+    common = placed.where(F.col("word") != FIELD).groupBy(*position).agg(F.sum("docs").alias("n"))
+    common = common.where((F.col("n") >= min_docs) | (is_long & (F.col("n") > 1)))
     needed = F.greatest(F.lit(1), F.ceil(constant_share * F.size("parts"))).cast("int")
     # Lines that agree on more words than needed also agree on the commonest of them.
     rarest = F.get(F.sort_array("parts.n", asc=False), needed - 1)
+
+    def template(least: Column) -> Column:  # an argument is worked out once, not for every word
+        return F.array_join(F.transform("parts", lambda part: F.when(part["n"] >= least, part["word"]).otherwise(FIELD)), " ")
+
     templates = stored(
         placed.join(common, position, "left")
         .groupBy("line")
         .agg(F.array_sort(F.collect_list(F.struct("at", "word", "n"))).alias("parts"))
         .withColumn("rarest", rarest)
         .where("rarest IS NOT NULL")
-        .withColumn("parts", F.transform("parts", lambda part: F.when(part["n"] >= F.col("rarest"), part["word"]).otherwise(FIELD)))
-        .select("line", F.array_join("parts", " ").alias("template")),
+        .select("line", F.get(F.transform(F.array("rarest"), template), 0).alias("template"), F.size("parts").alias("words")),
         "line-templates",
     )
     recurring = (
-        _known(held.select("id", F.xxhash64("text").alias("text_hash"), "line"), templates)
+        _known(held, templates)
         .join(templates, "line")
         .groupBy("template")
-        .agg(F.count_distinct(F.struct("id", "text_hash")).alias("docs"))
-        .where(F.col("docs") >= min_docs)
+        .agg(F.count_distinct(F.struct("id", "text_hash")).alias("docs"), _in_two_texts(is_long).alias("in_two"))
+        .where((F.col("docs") >= min_docs) | F.col("in_two"))
     )
     return stored(templates.join(recurring, "template", "left_semi").select("line", "template"), "recurring-lines")
 
@@ -98,9 +115,13 @@ def drop_recurring_lines(
     min_docs: int = 10,
     depth: int = 3,
     constant_share: float = 0.6,
+    long_words: int = 50,
 ) -> DataFrame:
     """``docs`` without the lines whose template at least ``min_docs`` documents hold.
 
+    Lines of ``long_words`` words or more hardly recur by chance, so two documents
+    with different texts are enough for them.
+
     A template counts only if ``constant_share`` of its words are constant, so
     prose that merely opens alike stays. All lines of a recurring template go,
     in every document; drop exact copies of documents first if one of each
@@ -110,7 +131,7 @@ def drop_recurring_lines(
     document and are all rewritten alike.
     """
     texts = docs.select(column(docs, id_col).alias("id"), column(docs, text_col).alias("text"))
-    recurring = recurring_lines(texts, min_docs, depth, constant_share)
+    recurring = recurring_lines(texts, min_docs, depth, constant_share, long_words)
     row_id, row_hash, cut, dropped = (free_name(docs, c) for c in ("cut_id", "cut_hash", "cut_lines", "lines_dropped"))
     cuts = texts.select(
         "id", F.xxhash64("text").alias("text_hash"), F.posexplode(_masked_lines(F.col("text"))).alias("at", "line")

@@ -27,5 +27,13 @@ def test_fields_stay_variable_at_any_size(spark):
         assert left.where("lines_dropped_ = 1").count() == n_docs
 
 
+def test_long_lines_recur_from_two_texts_on(spark):
+    passage, copied = (" ".join(f"{start}{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(50)) for start in "pc")
+    short = passage.rsplit(" ", 1)[0]
+    texts = [f"one\n{passage}", f"two\n{passage}", f"three\n{short}", f"four\n{short}", copied, copied]
+    left = drop_recurring_lines(spark.createDataFrame([(i, text, None, 0) for i, text in enumerate(texts)], SCHEMA))
+    assert [r.text for r in left.orderBy("doc_id").collect()] == ["one", "two", *texts[2:]]
+
+
 def test_empty_table(spark):
     assert drop_recurring_lines(spark.createDataFrame([], SCHEMA)).collect() == []
