@@ -14,7 +14,7 @@ _IN_WORD = np.ones(256, dtype=bool)
 _IN_WORD[[0x20, *range(0x09, 0x0E)]] = False
 _PLACE = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
-BYTES_AT_ONCE = 1 << 20
+BYTES_AT_ONCE = 1 << 17  # several 64-bit arrays of this length are alive at once
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -47,13 +47,15 @@ def text_pieces(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         done = end
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_hashes(
+    data: np.ndarray, starts: np.ndarray, in_word: np.ndarray = _IN_WORD
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash each word of UTF-8 bytes that hold several texts, as ``text_pieces`` gives them.
 
-    Returns the hashes; for each text the index of its first word, with the
+    ``in_word`` says for each of the 256 bytes whether it belongs to words. Returns the hashes; for each text the index of its first word, with the
     number of words appended; and the byte at which each word begins.
     """
-    inside = _IN_WORD[data]
+    inside = in_word[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     cuts = starts[:-1][starts[:-1] < len(data)]
