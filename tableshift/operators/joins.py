@@ -7,13 +7,14 @@ over several salts and copies the other side's matching rows to every salt.
 Rows whose key is NULL never match, so they bypass the shuffle entirely instead
 of piling up in the task that NULL hashes to.
 
-When the other side is small -- its rows are counted first, and it must hold
-at most ``spark.tableshift.broadcastRows`` -- it is broadcast instead: the
-large side is then never shuffled, so no key can be hot. Beyond that bound the
-join shuffles, and hot keys are found with one pre-aggregated count per key
-(map-side combined, so the count itself is skew-proof). The set of hot keys is
-broadcast; its size is bounded by ``rows / hot_rows`` because each hot key
-holds more than ``hot_rows`` rows. Nothing but counts reaches the driver.
+When Spark's size estimate of the other side is within the session's broadcast
+threshold (``spark.sql.autoBroadcastJoinThreshold``, in bytes), it is broadcast
+instead: the large side is then never shuffled, so no key can be hot. Beyond the
+threshold the join shuffles, and hot keys are found with one pre-aggregated count
+per key (map-side combined, so the count itself is skew-proof). A key gets one salt
+for every ``hot_rows`` rows it holds, so its tasks keep their size as it grows. The
+set of hot keys is broadcast; it has at most ``rows / hot_rows`` entries. Nothing
+reaches the driver.
 """
 
 from __future__ import annotations
@@ -23,16 +24,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableshift.session import broadcast_rows, hot_key_rows, reliable_checkpoint, salt_count
+from tableshift.session import hot_key_rows, reliable_checkpoint
 
 _SALT = "__skew_salt"
 _HOT = "__skew_hot"
 
 
 def hot_keys(df: DataFrame, on: Sequence[str], hot_rows: int) -> DataFrame:
-    """Keys of ``df`` (all non-NULL) held by more than ``hot_rows`` rows."""
-    keyed = df.where(_all_not_null(on))
-    return keyed.groupBy(*on).count().where(F.col("count") > hot_rows).select(*on)
+    """Keys of ``df`` (all non-NULL) held by more than ``hot_rows`` rows, with their number of salts in ``__skew_hot``."""
+    counts = df.where(_all_not_null(on)).groupBy(*on).agg(F.count(F.lit(1)).alias(_HOT))
+    return counts.where(F.col(_HOT) > hot_rows).withColumn(_HOT, F.ceil(F.col(_HOT) / hot_rows))
+
+
+def fits_broadcast(df: DataFrame, most_bytes: int | None = None) -> bool:
+    """Whether Spark estimates ``df`` at no more than ``most_bytes`` (default: the session's broadcast threshold)."""
+    if most_bytes is None:
+        most_bytes = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return most_bytes > 0 and int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= most_bytes
 
 
 def _all_not_null(on: Sequence[str]):
@@ -49,9 +57,8 @@ def skew_join(
     how: str = "inner",
     *,
     hot_rows: int | None = None,
-    salts: int | None = None,
     salt_by: Sequence[str] | None = None,
-    max_broadcast_rows: int | None = None,
+    max_broadcast_bytes: int | None = None,
     materialize: bool = False,
 ) -> DataFrame:
     """Equi-join ``big`` to ``small`` on same-named key columns ``on``.
@@ -61,7 +68,7 @@ def skew_join(
     ``small``'s non-key columns (none for semi and anti joins), exactly as the
     plain join would give. ``salt_by`` names the columns of ``big`` hashed to
     pick a salt (default: all of them); use a unique key when rows are wide.
-    ``max_broadcast_rows`` overrides the session's broadcast bound (0 never
+    ``max_broadcast_bytes`` overrides the session's broadcast threshold (0 never
     broadcasts). Set ``materialize`` when ``big`` is itself the result of a
     join or aggregation: on the shuffle path it is then checkpointed once, so
     counting its keys and joining it do not compute it twice.
@@ -74,25 +81,23 @@ def skew_join(
         raise ValueError(f"unsupported join type {how!r}")
     spark = big.sparkSession
     hot_rows = hot_key_rows(spark) if hot_rows is None else hot_rows
-    salts = salt_count(spark) if salts is None else salts
     small_extra = [c for c in small.columns if c not in on]
     out_cols = list(big.columns) + (small_extra if how in ("inner", "left") else [])
 
-    limit = broadcast_rows(spark) if max_broadcast_rows is None else max_broadcast_rows
-    if limit > 0 and small.count() <= limit:
+    if fits_broadcast(small, max_broadcast_bytes):
         return big.join(F.broadcast(small), on, how).select(*out_cols)
 
     if materialize:
         big = reliable_checkpoint(big)
     keyed = big.where(_all_not_null(on))
-    hot = F.broadcast(hot_keys(big, on, hot_rows).withColumn(_HOT, F.lit(True)))
+    hot = F.broadcast(hot_keys(big, on, hot_rows))
 
     salt_src = [F.col(c) for c in (salt_by or big.columns)]
     big_salted = (
         keyed.join(hot, on, "left")
         .withColumn(
             _SALT,
-            F.when(F.col(_HOT), F.pmod(F.xxhash64(*salt_src), F.lit(salts))).otherwise(F.lit(0).cast("long")),
+            F.coalesce(F.pmod(F.xxhash64(*salt_src), F.col(_HOT)), F.lit(0).cast("long")),
         )
         .drop(_HOT)
     )
@@ -101,11 +106,7 @@ def skew_join(
         .join(hot, on, "left")
         .withColumn(
             _SALT,
-            F.explode(
-                F.when(F.col(_HOT), F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))).otherwise(
-                    F.array(F.lit(0).cast("long"))
-                )
-            ),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(F.col(_HOT) - 1, F.lit(0).cast("long")))),
         )
         .drop(_HOT)
     )

@@ -198,6 +198,52 @@ def row_reconciliation(sources: dict[str, DataFrame], targets: dict[str, DataFra
     return out
 
 
+PAID_STATUSES = (1, 2, 3, 8, 9, 10)
+UNPAID_STATUSES = (0, -10)  # awaiting payment, cancelled
+
+
+def payments_per_order(receipts: DataFrame) -> DataFrame:
+    """``(order_id, n_payments, paid_amount)``.
+
+    The gateway sends a receipt again until it is confirmed, so receipts of one order
+    with one trade number are one payment, of the lowest-id receipt's amount. A receipt
+    without a trade number is a payment of its own.
+    """
+    own = F.when(F.col("ali_trade_no").isNull(), F.col("id")).alias("own_id")
+    payments = (
+        receipts.where("order_id IS NOT NULL")
+        .groupBy("order_id", "ali_trade_no", own)
+        .agg(F.min(F.struct("id", "amount")).alias("first"))
+    )
+    return payments.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n_payments"), F.sum(F.coalesce("first.amount", F.lit(0).cast("decimal(15,2)"))).alias("paid_amount")
+    )
+
+
+def orders_against_payments(orders: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Orders whose status or amount does not agree with the payments received.
+
+    ``finding`` is ``missing`` (should be paid, no payment), ``amount_differs`` or
+    ``unexpected`` (awaits payment or was cancelled, but has payments).
+    """
+    paid = payments_per_order(receipts).withColumnRenamed("order_id", "id")
+    both = orders.select("id", "status", "order_amount").join(paid, "id", "left")
+    has = F.col("n_payments").isNotNull()
+    finding = (
+        F.when(F.col("status").isin(*PAID_STATUSES) & ~has, "missing")
+        .when(F.col("status").isin(*PAID_STATUSES) & ~F.col("paid_amount").eqNullSafe(F.col("order_amount")), "amount_differs")
+        .when(F.col("status").isin(*UNPAID_STATUSES) & has, "unexpected")
+    )
+    return both.select(
+        "id",
+        "status",
+        "order_amount",
+        F.coalesce("n_payments", F.lit(0)).alias("n_payments"),
+        F.coalesce("paid_amount", F.lit(0)).cast("decimal(25,2)").alias("paid_amount"),
+        finding.alias("finding"),
+    ).where("finding IS NOT NULL")
+
+
 # ----------------------------------------------------------------------- jobs
 def orphan_order_goods(spark: SparkSession, source_dir: str) -> DataFrame:
     """Migrated order lines whose order is not migrated, with the reason."""
@@ -253,3 +299,8 @@ def reconcile_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = read_snapshot(spark, source_dir)
     return row_reconciliation(sources, build_targets(sources))
 
+
+def reconcile_order_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Migrated orders whose status or amount does not agree with their payments."""
+    orders = shop.shop_order_from(read_legacy(spark, source_dir, "legacy_orders"))
+    return orders_against_payments(orders, shop.shop_collection_doc_from(read_legacy(spark, source_dir, "legacy_alipay_notifies")))

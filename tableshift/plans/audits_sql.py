@@ -99,3 +99,27 @@ RECONCILE_ROW_COUNTS_SQL = TARGETS_CTE + "\n" + "\nUNION ALL ".join(
     + f"({cond})) AS n_filtered FROM {s}), (SELECT count(*) AS n_target FROM {t})"
     for t, s, skip, cond in _RECONCILE_SPECS
 )
+
+RECONCILE_ORDER_PAYMENTS_SQL = """
+WITH orders AS (
+  SELECT id, state AS status, total_price AS order_amount FROM legacy_orders WHERE id > 0 AND items_total_price IS NOT NULL
+),
+receipts AS (
+  SELECT id, order_id, total_fee, coalesce('t' || trade_no, 'i' || id) AS payment
+  FROM legacy_alipay_notifies WHERE id > 0 AND trade_status = 'TRADE_SUCCESS' AND order_id IS NOT NULL
+),
+firsts AS (
+  SELECT order_id, coalesce(total_fee, 0) AS amount FROM receipts r
+  WHERE id = (SELECT min(id) FROM receipts q WHERE q.order_id = r.order_id AND q.payment = r.payment)
+),
+paid AS (SELECT order_id, count(*) AS n, sum(amount) AS amount FROM firsts GROUP BY order_id),
+judged AS (
+  SELECT id, status, order_amount, coalesce(n, 0) AS n_payments, CAST(coalesce(amount, 0) AS DECIMAL(25,2)) AS paid_amount, CASE
+    WHEN status IN (1, 2, 3, 8, 9, 10) AND n IS NULL THEN 'missing'
+    WHEN status IN (1, 2, 3, 8, 9, 10) AND (order_amount IS NULL OR order_amount <> amount) THEN 'amount_differs'
+    WHEN status IN (0, -10) AND n IS NOT NULL THEN 'unexpected'
+  END AS finding
+  FROM orders LEFT JOIN paid ON id = order_id
+)
+SELECT * FROM judged WHERE finding IS NOT NULL
+"""

@@ -319,10 +319,14 @@ def shop_comment_from(comments: DataFrame, items: DataFrame, orders: DataFrame)
 
 
 # --------------------------------------------------------------------------- jobs
-def _out(spark: SparkSession, source_dir: str, job: str, table: str) -> str:
-    """Each source has a folder of its own, so a run over one leaves the other's tables alone."""
+def job_dir(spark: SparkSession, source_dir: str, job: str) -> str:
+    """Where ``job`` writes. Each source has a folder of its own, so a run over one leaves the other's tables alone."""
     tag = hashlib.sha1(source_dir.encode()).hexdigest()[:12]
-    return posixpath.join(target_root(spark), f"{job}-{tag}", table)
+    return posixpath.join(target_root(spark), f"{job}-{tag}")
+
+
+def _out(spark: SparkSession, source_dir: str, job: str, table: str) -> str:
+    return posixpath.join(job_dir(spark, source_dir, job), table)
 
 
 def _write(spark: SparkSession, source_dir: str, job: str, table: str, df: DataFrame) -> DataFrame:

@@ -15,8 +15,6 @@ from pyspark.sql import SparkSession
 
 TARGET_DIR_CONF = "spark.tableshift.targetDir"
 HOT_KEY_ROWS_CONF = "spark.tableshift.hotKeyRows"
-SALTS_CONF = "spark.tableshift.salts"
-BROADCAST_ROWS_CONF = "spark.tableshift.broadcastRows"
 
 # Settings a cluster session should carry for these jobs. AQE re-plans joins
 # from real shuffle sizes, coalesces small partitions and splits skewed ones;
@@ -63,20 +61,10 @@ def target_root(spark: SparkSession) -> str:
 
 
 def hot_key_rows(spark: SparkSession, default: int = 2_000_000) -> int:
-    """Rows above which one join or grouping key is treated as hot and salted."""
+    """Rows above which a join key is treated as hot; it gets one salt for every so many."""
     return int(spark.conf.get(HOT_KEY_ROWS_CONF, str(default)))
 
 
-def broadcast_rows(spark: SparkSession, default: int = 1_000_000) -> int:
-    """Largest counted row count of a join side that may be broadcast."""
-    return int(spark.conf.get(BROADCAST_ROWS_CONF, str(default)))
-
-
-def salt_count(spark: SparkSession, default: int = 32) -> int:
-    """Number of salts a hot key is spread over."""
-    return int(spark.conf.get(SALTS_CONF, str(default)))
-
-
 def reliable_checkpoint(df):
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
     checkpoint_dir(df.sparkSession)

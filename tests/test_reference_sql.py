@@ -4,12 +4,16 @@ import pytest
 
 from conftest import assert_same_rows
 from tableshift.plans import (
+    accounts,
+    accounts_sql,
     areas,
     areas_sql,
     audits,
     audits_sql,
     changes,
     changes_sql,
+    places,
+    places_sql,
     profiles,
     profiles_sql,
     quality,
@@ -48,6 +52,11 @@ CASES = [
     (profiles, profiles_sql, "join_key_skew"),
     (changes, changes_sql, "dedupe_order_changes"),
     (changes, changes_sql, "upsert_orders_from_changes"),
+    (changes, changes_sql, "audit_order_changes"),
+    (audits, audits_sql, "reconcile_order_payments"),
+    (places, places_sql, "link_orders_to_areas"),
+    (places, places_sql, "fill_member_areas"),
+    (accounts, accounts_sql, "merge_duplicate_accounts"),
 ]
 
 

@@ -24,12 +24,11 @@ CASES = [
 
 @pytest.fixture()
 def shuffle_only(spark):
-    spark.conf.set("spark.tableshift.broadcastRows", "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.tableshift.hotKeyRows", "20")
-    spark.conf.set("spark.tableshift.salts", "5")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield spark
-    for key in ("spark.tableshift.broadcastRows", "spark.tableshift.hotKeyRows", "spark.tableshift.salts"):
+    for key in ("spark.tableshift.hotKeyRows",):
         spark.conf.unset(key)
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
@@ -42,7 +41,7 @@ def test_salted_shuffle_path(shuffle_only, sf_dir, job, sql):
 def test_parent_chains_on_shuffle_path(shuffle_only, sf_dir, spark):
     salted = sorted(areas.area_paths(shuffle_only, sf_dir).collect())
     rebuilt = sorted(areas.rebuild_area_intervals(shuffle_only, sf_dir).collect())
-    for key in ("spark.tableshift.broadcastRows", "spark.tableshift.hotKeyRows"):
+    for key in ("spark.tableshift.hotKeyRows", "spark.sql.autoBroadcastJoinThreshold"):
         spark.conf.unset(key)
     assert salted == sorted(areas.area_paths(spark, sf_dir).collect())
     assert rebuilt == sorted(areas.rebuild_area_intervals(spark, sf_dir).collect())
@@ -61,7 +60,7 @@ def test_hot_key_is_spread_over_tasks(spark):
             F.col("id"), F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id")).alias("k")
         )
         small = spark.range(0, 30000).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
-        joined = skew_join(big, small, ["k"], "left", hot_rows=1000, salts=8, max_broadcast_rows=0, salt_by=["id"])
+        joined = skew_join(big, small, ["k"], "left", hot_rows=1000, max_broadcast_bytes=0, salt_by=["id"])
         per_task = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(per_task) == 30000
         # Unsalted, one task would hold the 10,000 hot rows plus its share of the rest.

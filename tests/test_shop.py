@@ -109,12 +109,12 @@ def test_salted_lookup_equals_plain_join(spark, sf_dir):
     items = read_legacy(spark, sf_dir, "legacy_order_items")
     orders = read_legacy(spark, sf_dir, "legacy_orders").select(
         F.col("id").alias("order_id"), F.col("salt"))
-    salted = skew_join(items, orders, ["order_id"], "left", hot_rows=3, salts=4, max_broadcast_rows=0)
+    salted = skew_join(items, orders, ["order_id"], "left", hot_rows=3, max_broadcast_bytes=0)
     plain = items.join(orders, ["order_id"], "left").select(*salted.columns)
     assert salted.count() == items.count()
     assert sorted(salted.collect()) == sorted(plain.collect())
     for how in ("inner", "left_semi", "left_anti"):
-        s = skew_join(items, orders, ["order_id"], how, hot_rows=3, salts=4, max_broadcast_rows=0)
+        s = skew_join(items, orders, ["order_id"], how, hot_rows=3, max_broadcast_bytes=0)
         p = items.join(orders, ["order_id"], how).select(*s.columns)
         assert sorted(s.collect()) == sorted(p.collect()), how
 
@@ -137,10 +137,10 @@ def test_campaign_keys_stable_under_repartitioning(spark, sf_dir):
     coupons = read_legacy(spark, sf_dir, "legacy_coupons")
     base = sorted(shop.shop_coupon_from(coupons).collect())
     assert sorted(shop.shop_coupon_from(coupons.repartition(13, "user_id")).collect()) == base
-    spark.conf.set("spark.tableshift.broadcastRows", "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         distributed = shop.shop_coupon_from(coupons.repartition(5))
         assert sorted(distributed.collect()) == base
         assert sorted(r.id for r in distributed.collect()) == list(range(1, len(base) + 1))
     finally:
-        spark.conf.unset("spark.tableshift.broadcastRows")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
