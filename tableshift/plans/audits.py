@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tableshift.operators.joins import lookup
 from tableshift.plans import shop
-from tableshift.plans.migration import build_targets
+from tableshift.plans.migration import migrated_targets
 from tableshift.sources.legacy import read_legacy, read_snapshot
 
 
@@ -297,7 +297,7 @@ def repeated_notifications(spark: SparkSession, source_dir: str) -> DataFrame:
 def reconcile_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per target, every difference between source and target rows explained."""
     sources = read_snapshot(spark, source_dir)
-    return row_reconciliation(sources, build_targets(sources))
+    return row_reconciliation(sources, migrated_targets(spark, source_dir))
 
 
 def reconcile_order_payments(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tableshift.operators.compare import table_changes
 from tableshift.plans.changes import current_orders
-from tableshift.plans.migration import build_targets, write_targets
+from tableshift.plans.migration import migrated_targets, write_targets
 from tableshift.plans.shop import job_dir
 from tableshift.plans.targets import TARGET_ORDER, TARGETS
 from tableshift.sources.legacy import read_legacy, read_snapshot
@@ -44,4 +44,4 @@ def write_current_targets(spark: SparkSession, source_dir: str, target_dir: str)
 def cut_over_migration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write all ten targets as of the end of the change log; report what changed since the snapshot."""
     written = write_current_targets(spark, source_dir, job_dir(spark, source_dir, "cut_over_migration"))
-    return compare_targets(build_targets(read_snapshot(spark, source_dir)), written)
+    return compare_targets(migrated_targets(spark, source_dir), written)

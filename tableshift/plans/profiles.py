@@ -15,9 +15,9 @@ from tableshift.operators.profile import (
     top_values,
     union_all,
 )
-from tableshift.session import target_root
-from tableshift.sources.key_ranges import range_counts, scan_key_ranges as scan_ranges
-from tableshift.sources.legacy import ALL_TABLES, SNAPSHOT_TABLES, read_legacy
+from tableshift.plans.shop import job_dir
+from tableshift.sources.key_ranges import range_counts, read_ranges, write_by_range
+from tableshift.sources.legacy import ALL_TABLES, LEGACY_SCHEMAS, SNAPSHOT_TABLES, read_legacy
 from tableshift.sources.sinks import replace_table
 
 # Sources the legacy load copied in key ranges.
@@ -68,8 +68,10 @@ def key_range_batches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def scan_key_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Order lines with a positive id, read by key range, tagged with their range."""
-    return scan_ranges(read_legacy(spark, source_dir, "legacy_order_items"))
+    """Order lines with a positive id, stored by key range and read back, tagged with their range."""
+    path = posixpath.join(job_dir(spark, source_dir, "scan_key_ranges"), "legacy_order_items")
+    write_by_range(read_legacy(spark, source_dir, "legacy_order_items"), path)
+    return read_ranges(spark, path, LEGACY_SCHEMAS["legacy_order_items"])
 
 
 def source_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -120,4 +122,4 @@ def stage_sources(spark: SparkSession, source_dir: str, staging_dir: str) -> Dat
 
 def extract_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage the snapshot below the session's target folder and report it."""
-    return stage_sources(spark, source_dir, posixpath.join(target_root(spark), "extract_sources"))
+    return stage_sources(spark, source_dir, job_dir(spark, source_dir, "extract_sources"))

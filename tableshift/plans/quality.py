@@ -1,7 +1,7 @@
 """Checks of the migrated tables: constraints, keys, references, code sets.
 
-Every check takes the target tables as the migration builds them from one
-snapshot (``migration.build_targets``) and is one aggregate per table.
+Every check reads the target tables as the migration has written them, running it
+first if it has not, and is one aggregate per table.
 """
 
 from __future__ import annotations
@@ -20,9 +20,9 @@ from tableshift.operators.checks import (
     values_outside,
 )
 from tableshift.plans import shop
-from tableshift.plans.migration import build_targets
+from tableshift.plans.migration import migrated_targets
 from tableshift.plans.targets import TARGET_ORDER, TARGETS
-from tableshift.sources.legacy import read_legacy, read_snapshot
+from tableshift.sources.legacy import read_legacy
 
 # Declared code sets of coded target columns.
 CODE_SETS = (
@@ -70,10 +70,6 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _targets(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return build_targets(read_snapshot(spark, source_dir))
-
-
 def _row_key(table: str) -> str:
     return TARGETS[table].key[0] if TARGETS[table].key else "id"
 
@@ -122,23 +118,23 @@ def check_unique_email_ci(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_column_contract(spark: SparkSession, source_dir: str) -> DataFrame:
     """Breaches of every declared column rule of the ten targets, zeros included."""
-    return contract_counts(_targets(spark, source_dir))
+    return contract_counts(migrated_targets(spark, source_dir))
 
 
 def list_contract_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every target row that breaks a declared column rule, one row per breach."""
-    return contract_violations(_targets(spark, source_dir))
+    return contract_violations(migrated_targets(spark, source_dir))
 
 
 def check_target_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL and repeated keys of every written target."""
-    targets = _targets(spark, source_dir)
+    targets = migrated_targets(spark, source_dir)
     return _union([key_report(targets[t], t, k) for t, k in TARGET_KEYS])
 
 
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """References between migrated tables that point at no row."""
-    targets = _targets(spark, source_dir)
+    targets = migrated_targets(spark, source_dir)
     parts = []
     for child, ccol, parent, pcol, exempt in REFERENCES:
         parts.append(
@@ -158,5 +154,5 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_code_domains(spark: SparkSession, source_dir: str) -> DataFrame:
     """Coded values outside their declared sets, NULL included."""
-    targets = _targets(spark, source_dir)
+    targets = migrated_targets(spark, source_dir)
     return _union([values_outside(targets[t], t, c, codes) for t, c, codes in CODE_SETS])

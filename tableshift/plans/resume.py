@@ -42,7 +42,7 @@ def finished_batches(spark: SparkSession, table_dir: str, width: int = DEFAULT_W
         row = spark.read.schema(PROGRESS_SCHEMA).parquet(marker).agg(F.max("last_batch").alias("b")).first()
         recorded = 0 if row.b is None else int(row.b) + 1
     if not is_dir(spark, table_dir):
-        return recorded
+        return 0  # a record without its table tells nothing
     top = spark.read.schema(TARGETS["shop_order"].schema).parquet(table_dir).agg(F.max("id").alias("m")).first().m
     # A load that stopped between its append and its record has more than it recorded.
     return max(recorded, 0 if top is None or top <= 0 else -(-int(top) // width))

@@ -53,12 +53,28 @@ class Target:
     name: str
     key: tuple[str, ...]
     columns: tuple[Col, ...]
-    dropped: tuple[str, ...] = field(default=())
+    dropped: tuple[Col, ...] = field(default=())
 
     @property
     def schema(self) -> T.StructType:
         return T.StructType([c.field() for c in self.columns])
 
+    @property
+    def old_schema(self) -> T.StructType:
+        """The table before the migration patches it.
+
+        A retyped column had another length, and attributes were set by the patch.
+        """
+        had = []
+        for c in self.columns:
+            if c.change == "retype":
+                had.append(Col(c.name, c.dtype))
+            elif c.change == "attributes":
+                had.append(Col(c.name, c.dtype, max_length=c.max_length))
+            elif c.change is None:
+                had.append(c)
+        return T.StructType([c.field() for c in (*had, *self.dropped)])
+
 
 def _ali(name: str) -> Col:
     return Col(name, S, max_length=255, change="add")
@@ -156,7 +172,7 @@ TARGETS: dict[str, Target] = {
                 Col("distribution", S, max_length=255,
                     comment="delivery information returned by the ERP", change="retype"),
             ),
-            dropped=("accept_time",),
+            dropped=(Col("accept_time", _TS),),
         ),
         Target(
             "shop_order_goods",
@@ -204,7 +220,7 @@ TARGETS: dict[str, Target] = {
                 Col("money", _MONEY),
                 Col("status", I),
                 Col("isUse", TI),
-                Col("order_id", L, int32=True, default=0, comment="order number", change="add"),
+                Col("order_id", L, int32=True, default=0, change="add"),
                 Col("startTime", _TS),
                 Col("endTime", _TS),
                 Col("createTime", _TS),
@@ -253,7 +269,7 @@ TARGETS: dict[str, Target] = {
                 Col("time", _TS),
                 Col("comment_time", _TS),
             ),
-            dropped=("disable",),
+            dropped=(Col("disable", TI),),
         ),
     )
 }
@@ -280,7 +296,8 @@ def conform(df: DataFrame, target: str, **exprs: Column) -> DataFrame:
     Each target column takes, in this order of preference: an expression given
     in ``exprs``; a column of ``df`` with the same name; the declared default;
     NULL. Every value is cast to the declared type, so the written schema is
-    exactly the target's whatever the source types were.
+    exactly the target's whatever the source types were. The declared attributes go
+    along as field metadata, which the Parquet writer stores with the table.
     """
     cols = []
     for c in TARGETS[target].columns:
@@ -290,7 +307,7 @@ def conform(df: DataFrame, target: str, **exprs: Column) -> DataFrame:
             e = F.col(c.name)
         else:
             e = F.lit(c.default)
-        cols.append(e.cast(c.dtype).alias(c.name))
+        cols.append(e.cast(c.dtype).alias(c.name, metadata=c.field().metadata))
     unknown = set(exprs) - {c.name for c in TARGETS[target].columns}
     if unknown:
         raise KeyError(f"{target} has no column(s) {sorted(unknown)}")

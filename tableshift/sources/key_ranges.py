@@ -5,20 +5,23 @@ key, starting at 0, so keys ``<= 0`` were never copied. Here the ranges are a
 column (``batch``) rather than a loop: a Parquet scan keeps the ``id > 0``
 filter in the scan, and a JDBC read turns the ranges into one predicate per
 task, so many ranges are read in parallel and the result does not depend on
-how ranges are grouped into tasks.
+how ranges are grouped into tasks. ``write_by_range`` stores a table clustered by
+key, so that reading some ranges opens only the files that hold them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_WIDTH = 1000
 
 
 def batch_of(key: str = "id", width: int = DEFAULT_WIDTH):
-    """The range holding a positive key: ``floor((key - 1) / width)``."""
-    return F.floor((F.col(key) - F.lit(1)) / F.lit(width)).cast("long")
+    """The range holding a key: ``floor((key - 1) / width)``, in whole numbers throughout."""
+    place = F.col(key).cast("long") - 1
+    return F.call_function("div", place - F.pmod(place, F.lit(width)), F.lit(width))
 
 
 def scan_key_ranges(df: DataFrame, key: str = "id", width: int = DEFAULT_WIDTH) -> DataFrame:
@@ -26,6 +29,30 @@ def scan_key_ranges(df: DataFrame, key: str = "id", width: int = DEFAULT_WIDTH)
     return df.where(F.col(key) > 0).withColumn("batch", batch_of(key, width))
 
 
+SPAN_BATCHES = 1000  # ranges in one folder
+
+
+def write_by_range(df: DataFrame, path: str, key: str = "id", width: int = DEFAULT_WIDTH, span: int = SPAN_BATCHES) -> None:
+    """Write the rows with a positive key below ``path``, one folder for every ``span`` ranges.
+
+    Rows are dealt out by key, so each folder gets few, large files, and none of them
+    mixes distant keys. That also narrows the key statistics in each file.
+    """
+    rows = scan_key_ranges(df, key, width).withColumn("span", F.call_function("div", F.col("batch"), F.lit(span)))
+    rows.repartitionByRange(key).write.mode("overwrite").partitionBy("span").parquet(path)
+
+
+def read_ranges(
+    spark: SparkSession, path: str, schema: T.StructType, first: int = 0, last: int | None = None, span: int = SPAN_BATCHES
+) -> DataFrame:
+    """The rows of the ranges ``first`` to ``last`` (default: all) of a table that ``write_by_range`` wrote."""
+    stored = T.StructType([*schema.fields, T.StructField("batch", T.LongType()), T.StructField("span", T.LongType())])
+    rows = spark.read.schema(stored).parquet(path).where((F.col("span") >= first // span) & (F.col("batch") >= first))
+    if last is not None:
+        rows = rows.where((F.col("span") <= last // span) & (F.col("batch") <= last))
+    return rows.drop("span")
+
+
 def range_counts(df: DataFrame, key: str = "id", width: int = DEFAULT_WIDTH) -> DataFrame:
     """``(batch, range_lo, range_hi, n_rows)`` for every non-empty range."""
     return (

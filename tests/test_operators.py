@@ -68,6 +68,51 @@ def test_schema_patches(spark):
     assert drop_column(df, "username").columns == ["id", "password_salt"]
 
 
+def test_derived_patches_lead_from_the_old_schema_to_the_new(spark):
+    from tableshift.operators.schema import apply_patches, derive_patches
+    from tableshift.plans.targets import TARGETS
+
+    for target in TARGETS.values():
+        patches = derive_patches(target.old_schema, target.schema)
+        assert {p.column: p.kind for p in patches if p.kind != "drop"} == {c.name: c.change for c in target.columns if c.change}
+        patched = apply_patches(spark.createDataFrame([], target.old_schema), patches).schema
+        plain = lambda schema: [(f.name, f.dataType, {k: v for k, v in f.metadata.items() if k != "change"}) for f in schema]
+        assert plain(patched) == plain(target.schema), target.name
+    old = spark.createDataFrame([(1, "x")], "id int, gone string")
+    new = spark.createDataFrame([], "first string, id long").schema
+    got = apply_patches(old, derive_patches(old.schema, new))
+    assert got.dtypes == [("first", "string"), ("id", "bigint")] and tuple(got.first()) == (None, 1)
+
+
+def test_attributes_are_stored_with_the_table(spark, sf_dir):
+    from tableshift.plans import shop
+
+    shop.migrate_members(spark, sf_dir)
+    stored = spark.read.parquet(shop.job_dir(spark, sf_dir, "migrate_members") + "/shop_member").schema
+    assert stored["sex"].metadata["default"] == 3 and stored["sex"].metadata["comment"].startswith("sex: 1 male")
+    assert stored["qq"].metadata["max_length"] == 255
+
+
+def test_a_range_opens_only_its_own_files(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from tableshift.sources.key_ranges import batch_of, read_ranges, write_by_range
+
+    df = spark.range(-5, 10000).withColumn("v", F.col("id") * 2)
+    write_by_range(df, scratch_dir, width=100, span=10)
+    everything = read_ranges(spark, scratch_dir, df.schema, span=10)
+    assert everything.count() == 9999
+    some = read_ranges(spark, scratch_dir, df.schema, 12, 15, span=10)
+    assert [some.agg(f("id")).first()[0] for f in (F.min, F.max, F.count)] == [1201, 1600, 400]
+    assert "PartitionFilters: [isnotnull(span" in some._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
+    files = some.select(F.input_file_name()).distinct().count()
+    assert 0 < files < everything.select(F.input_file_name()).distinct().count() / 5
+    big = spark.createDataFrame([(2**62,), (2**62 + 1,), (0,), (-1000,)], "id long").select(batch_of()).collect()
+    assert [r[0] for r in big] == [(2**62 - 1) // 1000, 2**62 // 1000, -1, -2]
+
+
 def test_catalog_lists_every_target_column(spark, sf_dir):
     rows = target_schema_catalog(spark, sf_dir).collect()
     from tableshift.plans.targets import TARGETS
