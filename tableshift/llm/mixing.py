@@ -5,13 +5,17 @@ Words are added up per source, each source gets a target from its weight, and
 taken ``floor(rate)`` times, and once more with the rate's fraction as
 probability, drawn from a hash of its id. So a rerun takes the same documents,
 no shuffle of documents is needed, and no source is ever gathered in one place.
+
+A few long documents can decide how many words a source gives, and one draw for each
+may miss the target widely. So each source is drawn under ``SEEDS`` seeds at once,
+in one aggregate, and the seed whose words come nearest to the target is used.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableshift.llm.tables import column, free_name, read_table, stored, word_count
@@ -19,6 +23,7 @@ from tableshift.operators.keys import dense_index
 
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
+SEEDS = 64
 
 
 def source_targets(
@@ -56,6 +61,33 @@ def source_targets(
     )
 
 
+def _drawn(seed: Column, ident: Column, text: Column) -> Column:
+    """A number from 0 to 1 that depends on the seed and the row's id, or its text if it has none."""
+    return F.shiftrightunsigned(F.xxhash64(seed, ident, F.when(ident.isNull(), text)), 11) / float(1 << 53)
+
+
+def nearest_seeds(docs: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+    """``targets`` with ``rate`` and the ``seed`` under which each source's words come nearest to its target.
+
+    ``docs`` has the columns ``source``, ``id``, ``text`` and ``size``.
+    """
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    targets = targets.withColumn("rate", rate)
+    rates = targets.select(F.col("source").alias("rated"), F.col("rate") - F.floor("rate"))
+    rates = rates.toDF("rated", "fraction")
+    joined = docs.join(rates, F.col("source").eqNullSafe(F.col("rated")))
+    seeds = range(seed * SEEDS, (seed + 1) * SEEDS)
+    extra = [
+        F.sum(F.when(_drawn(F.lit(s), F.col("id"), F.col("text")) < F.col("fraction"), F.col("size")).otherwise(0)).alias(f"s{s}") for s in seeds
+    ]
+    found = joined.groupBy("rated").agg(*extra)
+    sums = F.array(*[F.struct(F.col(f"s{s}").alias("words"), F.lit(s).alias("seed")) for s in seeds])
+    both = targets.join(found.select("rated", sums.alias("sums")), F.col("source").eqNullSafe(F.col("rated")))
+    wanted = F.col("target") - F.floor("rate") * F.col("source_size")
+    misses = F.transform("sums", lambda x: F.struct(F.abs(x["words"] - wanted).alias("miss"), x["seed"].alias("seed")))
+    return both.select("source", "source_size", "target", "rate", F.array_min(misses)["seed"].alias("seed"))
+
+
 def repetitions(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -74,19 +106,19 @@ def repetitions(
     """
     names = {c: free_name(docs, c) for c in ("size", "source_size", "target", "copies")}
     ident, text = column(docs, id_col), column(docs, text_col)
-    sizes = docs.select(column(docs, source_col).alias("source"), word_count(text).alias("size"))
-    targets = stored(source_targets(sizes, weights, most_repeats), "source-targets")
-    source = free_name(docs, "mixed_source")
+    sized = docs.select(column(docs, source_col).alias("source"), ident.alias("id"), text.alias("text"), word_count(text).alias("size"))
+    targets = stored(source_targets(sized.select("source", "size"), weights, most_repeats), "source-targets")
+    targets = stored(nearest_seeds(sized, targets, seed), "source-seeds")
+    source, rate, own_seed = (free_name(docs, c) for c in ("mixed_source", "mixed_rate", "mixed_seed"))
     targets = targets.select(
         F.col("source").alias(source),
         F.col("source_size").alias(names["source_size"]),
         F.col("target").alias(names["target"]),
+        F.col("rate").alias(rate),
+        F.col("seed").alias(own_seed),
     )
-    rate = F.when(
-        F.col(names["source_size"]) > 0, F.col(names["target"]) / F.col(names["source_size"])
-    ).otherwise(0.0)
-    drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), ident, F.when(ident.isNull(), text)), 11) / float(1 << 53)
-    copies = F.floor(rate) + (drawn < rate - F.floor(rate)).cast("long")
+    whole = F.floor(F.col(rate))
+    copies = whole + (_drawn(F.col(own_seed), ident, text) < F.col(rate) - whole).cast("long")
     return (
         docs.join(targets, column(docs, source_col).eqNullSafe(F.col(source)))
         .drop(source)

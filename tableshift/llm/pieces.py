@@ -266,11 +266,18 @@ def decode(ids: np.ndarray, vocabulary: Vocabulary) -> str:
 
 
 def encode_column(text: Column, key: Column, vocabulary: Vocabulary) -> Column:
-    """The piece ids of ``text``; ``key`` seeds the segmentation."""
+    """The piece ids of ``text``; ``key`` seeds the segmentation.
+
+    Rows that repeat a key one after another are each cut in a way of their own, so
+    the copies of a document that a mix repeats show a model different pieces.
+    """
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def pieces(texts: pa.Array, keys: pa.Array) -> pa.Array:
         seeds = keys.to_numpy(zero_copy_only=False).view(np.uint64)
+        place = np.arange(len(seeds), dtype=np.uint64)
+        starts = np.maximum.accumulate(np.where(np.append(True, seeds[1:] != seeds[:-1])[: len(seeds)], place, np.uint64(0)))
+        seeds = seeds ^ mixed(place - starts)  # the first of a run keeps its seed
         return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *encode(texts.to_pylist(), seeds, vocabulary)])
 
     return pieces(text, key)
@@ -297,8 +304,8 @@ def encode_documents(
 ) -> DataFrame:
     """``docs`` with ``pieces``, the piece ids of its text, and ``n_pieces`` added.
 
-    The segmentation is drawn by ``seed`` and the row's id, so rows that repeat
-    both id and text are cut alike. A NULL text has NULL pieces, an empty one
+    The segmentation is drawn by ``seed`` and the row's id. Rows that repeat an id
+    right after each other are cut differently, others alike. A NULL text has NULL pieces, an empty one
     none; both count 0. A name that ``docs`` already has gets an underscore
     appended. The model's file is read once, where the job is planned.
     """

@@ -54,18 +54,24 @@ def passage_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]
         total = int(passages.sum())
         text_of = np.repeat(np.arange(len(words)), words)
         passage = first[text_of] + (np.arange(len(hashes)) - bounds[text_of]) // PASSAGE_WORDS
-        # Each byte belongs to the passage of the last word that began in its text.
-        lengths = np.diff(np.append(begin, len(data)))
-        lead = int(begin[0]) if len(begin) else len(data)
-        of_byte = np.repeat(passage, lengths)
-        chars = data[lead:]
+        # Each byte belongs to the passage of the last word that began in its text, or of the first one.
+        edges, owner = begin.copy(), passage
+        some_words = np.flatnonzero(words)
+        edges[bounds[some_words]] = starts[some_words]
+        blank = np.flatnonzero((words == 0) & (np.diff(starts) > 0))
+        edges, owner = np.append(edges, starts[blank]), np.append(owner, first[blank])
+        order = np.argsort(edges)
+        of_byte = np.repeat(owner[order], np.diff(np.append(edges[order], len(data))))
+        chars = data
         out = np.zeros((total, WIDTH), np.float32)
         if len(chars):
             size = np.maximum(1, np.bincount(of_byte, minlength=total))[:, None]
             kinds = np.bincount(of_byte * CLASSES + _CLASS[chars], minlength=total * CLASSES)
             out[:, :CLASSES] = kinds.reshape(total, CLASSES) / size
             pairs = (chars[:-1].astype(np.int64) * 37 + chars[1:] * 11) % PAIR_BUCKETS
-            kinds = np.bincount(of_byte[1:] * PAIR_BUCKETS + pairs, minlength=total * PAIR_BUCKETS)
+            within = np.ones(len(chars), bool)
+            within[starts[:-1][np.diff(starts) > 0]] = False  # no pair reaches into the text before
+            kinds = np.bincount((of_byte[1:] * PAIR_BUCKETS + pairs)[within[1:]], minlength=total * PAIR_BUCKETS)
             out[:, CLASSES:-4] = kinds.reshape(total, PAIR_BUCKETS) / size
             count = np.bincount(passage, minlength=total)
             new = np.unique(hashes + mixed(passage.astype(np.uint64)), return_index=True)[1]

@@ -47,6 +47,31 @@ def test_mix_meets_targets(spark):
     assert mix(docs.limit(0)).collect() == []
 
 
+def test_taken_words_come_near_the_targets(spark):
+    # A few long texts hold most words of each source.
+    rows = [(None if i % 50 == 0 else i, "w " * (1000 + 97 * (i % 23) if i % 40 < 4 else 20 + i % 7), "abc"[i % 3]) for i in range(600)]
+    counts = repetitions(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    got = counts.groupBy("source").agg(F.sum(F.col("copies") * F.col("size")).alias("taken"), F.first("target").alias("target"))
+    assert all(abs(r.taken - r.target) < 0.03 * r.target for r in got.collect())
+
+
+def test_copies_in_a_row_are_cut_differently(spark):
+    text = "unbelievable internationalization of considerations " * 5
+    docs = spark.createDataFrame([(1, text)] * 3 + [(2, text)], "doc_id long, text string").coalesce(1)
+    pieces = [tuple(r.pieces) for r in encode_documents(docs).collect()]
+    assert len(set(pieces)) == 4
+    assert encode_documents(docs.limit(1)).first().pieces == list(pieces[0])
+
+
+def test_a_quality_score_depends_on_its_own_text_only(spark):
+    texts = ["  leading blanks", "word " * 300, "", "   ", None, "a", "Z|Z|Z " * 100, "end\n\n", "é" * 50]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts * 3)], "doc_id long, text string")
+    model = train(docs, docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality")))
+    score = lambda df: {r.doc_id: r.score for r in score_quality(df.coalesce(1), model).collect()}
+    assert score(docs.orderBy(F.desc("doc_id"))) == pytest.approx(score(docs), abs=1e-6)
+    assert score(docs.where("doc_id = 6"))[6] == pytest.approx(score(docs)[6], abs=1e-6)
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
     "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
