@@ -10,10 +10,13 @@
 4. The survivors are confirmed on their full sets, and connected components
    of the links give the groups.
 
-Buckets never give all their pairs. First, every node is compared with one
-member of its buckets at a time, as long as many links turn up; a large group
-of near copies falls together in a few such rounds. Then only pairs that
-lie in different components are left to compare, and all of them are.
+Buckets never give all their pairs. First, every node is compared with one member of
+its buckets at a time. A bucket stays in these rounds as long as many of its members
+find a link there, so a large group of near copies falls together in a few of them.
+What is left are nodes that share a bucket but not much more, such as texts around one
+common passage. Their shingles are put in one order, common ones last. Two sets that
+are alike enough must then share one of their first shingles, so only nodes that do
+are compared; however many texts hold the passage, it makes no pairs.
 """
 
 from __future__ import annotations
@@ -30,12 +33,13 @@ from pyspark.sql import functions as F
 
 from tableshift.llm.components import connected_components
 from tableshift.llm.shingles import mixed, shingle_sets
-from tableshift.llm.tables import column, free_name, read_table, sieve, sifted, stored
+from tableshift.llm.tables import column, discard, free_name, read_table, sieve, sifted, stored
 
 BANDS, BAND_ROWS = 48, 7  # misses a pair of similarity 0.8 with a probability of 1 in 80,000
 HASHES = BANDS * BAND_ROWS
 BATCH = 48  # signature values compared at once
-WORTHWHILE = 8  # one-partner rounds go on while one in so many nodes finds a link
+WORTHWHILE = 8  # a bucket stays in the one-partner rounds while one in so many members finds a link
+COMMON_SHINGLES = 200_000  # so many are known by name when shingles are put in order; any order finds all links
 PAIR = ["a", "b"]
 
 _random = np.random.default_rng(20240301)
@@ -149,7 +153,7 @@ def _sizes_allow(one: str, other: str, percent: int) -> Column:
 
 
 def _next_partners(members: DataFrame, turn: int, percent: int) -> DataFrame:
-    """For each node one member, of another component, of one of its buckets; others each turn."""
+    """``(a, b, bucket)``: for each node one member, of another component, of one of its buckets; others each turn."""
     order = F.xxhash64("node", F.lit(turn))
     leaders = members.groupBy("bucket").agg(
         F.min(F.struct(order.alias("order"), F.col("node").alias("leader"), F.col("label").alias("leading"), F.col("size").alias("leading_size"))).alias("first")
@@ -158,21 +162,63 @@ def _next_partners(members: DataFrame, turn: int, percent: int) -> DataFrame:
         members.join(leaders.select("bucket", "first.*"), "bucket")
         .where((F.col("label") != F.col("leading")) & _sizes_allow("size", "leading_size", percent))
         .groupBy(F.col("node").alias("a"))
-        .agg(F.min(F.struct("order", "leader")).alias("first"))
-        .select("a", F.col("first.leader").alias("b"))
+        .agg(F.min(F.struct("order", "leader", "bucket")).alias("first"))
+        .select("a", F.col("first.leader").alias("b"), "first.bucket")
     )
 
 
-def _open_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """All pairs of a bucket's members that lie in different components and are near enough in size."""
-    sizes = members.groupBy("bucket", "label").count()
-    main = sizes.groupBy("bucket").agg(F.max(F.struct("count", "label")).alias("most"))
-    marked = members.join(main.select("bucket", F.col("most.label").alias("main")), "bucket")
-    # Members of the largest component only meet the others, never each other.
-    one = marked.where("label <> main").select("bucket", F.col("node").alias("a"), F.col("label").alias("label_a"), F.col("size").alias("size_a"), "main")
-    other = members.select("bucket", F.col("node").alias("b"), F.col("label").alias("label_b"), F.col("size").alias("size_b"))
-    met = one.join(other, "bucket").where("label_a <> label_b AND (label_b = main OR a < b)").where(_sizes_allow("size_a", "size_b", percent))
-    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def _lively(partners: DataFrame, links: DataFrame) -> DataFrame:
+    """The buckets in which many of the nodes compared this turn found a link."""
+    found = partners.join(links.select("a", "b", F.lit(1).alias("hit")), PAIR, "left").groupBy("bucket")
+    return found.agg(F.count(F.lit(1)).alias("n"), F.count("hit").alias("hits")).where(F.col("hits") * WORTHWHILE >= F.col("n")).select("bucket")
+
+
+def _first_shingles(common: np.ndarray, percent: int):
+    """Arrow batches of ``(node, label, shingles)`` to ``(shingle, node, label, size)`` for the first shingles of each set.
+
+    ``common`` lists shingles from common to rare; they come last in the order.
+    """
+    place = np.argsort(common)
+    known = common[place]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles = batch.column("shingles")
+            sizes = shingles.value_lengths().to_numpy(zero_copy_only=False)
+            values = shingles.flatten().to_numpy(zero_copy_only=False)
+            rank = np.full(len(values), -1 - len(common))
+            if len(common):
+                at = np.minimum(np.searchsorted(known, values), len(known) - 1)
+                rank = np.where(known[at] == values, -place[at], rank)
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            order = np.lexsort((values, rank, owner))
+            wanted = sizes - -(-sizes * percent // 100) + 1
+            nth = np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            first = order[nth < wanted[owner]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(values[first]), *(batch.column(c).take(pa.array(owner[first])) for c in ("node", "label")), pa.array(sizes[owner[first]].astype(np.int32))],
+                ["shingle", "node", "label", "size"],
+            )
+
+    return run
+
+
+def _open_pairs(members: DataFrame, labels: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """All pairs of ``members`` in different components that share one of their first shingles and are near enough in size."""
+    sets = nodes.select("node", "shingles").join(members.select("node").distinct(), "node", "left_semi").join(labels.select("node", "label"), "node")
+    sets = stored(sets, "open-sets")
+    tenth = sets.where(F.pmod(F.xxhash64("node"), F.lit(10)) == 0).select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
+    common = tenth.where("count > 1").orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).toArrow()
+    common = common.sort_by([("count", "descending"), ("shingle", "ascending")]).column("shingle").to_numpy()
+    first = stored(
+        sets.select("node", "label", "shingles").mapInArrow(_first_shingles(common, percent), "shingle long, node binary, label binary, size int"), "first-shingles"
+    )
+    discard(sets)
+    shared = first.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("shingle")
+    first = first.join(shared, "shingle", "left_semi")
+    one, other = (first.select("shingle", *[F.col(c).alias(f"{c}_{end}") for c in ("node", "label", "size")]) for end in PAIR)
+    met = one.join(other, "shingle").where("label_a <> label_b AND node_a < node_b").where(_sizes_allow("size_a", "size_b", percent))
+    return met.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
 def _undecided(buckets: DataFrame, labels: DataFrame) -> DataFrame:
@@ -243,21 +289,26 @@ def near_duplicates(
     nodes = stored(sets, "candidate-sets")
 
     labels = stored(nodes.select("node", F.size("shingles").alias("size"), F.col("node").alias("label")), "labels")
-    members, turn = _undecided(buckets, labels), 0
-    while not members.isEmpty():
+    rounds, turn = buckets, 0
+    while True:
+        members = _undecided(rounds, labels)
         partners = stored(_next_partners(members, turn, percent), "partners")
-        links = stored(_confirmed(partners, nodes, percent, miss_probability), "links")
-        # Without partners there are no links either: the sizes of all leaders may differ too much.
-        n_links = links.count()
-        worthwhile = n_links > 0 and n_links * WORTHWHILE >= partners.count()
-        if n_links:
-            labels = _joined(labels, links)
-            members, turn = _undecided(buckets, labels), turn + 1
-        if not worthwhile:
-            links = stored(_confirmed(_open_pairs(members, percent), nodes, percent, miss_probability), "links")
-            if not links.isEmpty():
-                labels = _joined(labels, links)
+        links = stored(_confirmed(partners.select(PAIR), nodes, percent, miss_probability), "links")
+        discard(members)
+        if links.isEmpty():
             break
+        labels, turn = _joined(labels, links), turn + 1
+        rounds = stored(rounds.join(_lively(partners, links), "bucket", "left_semi"), "lively-buckets")
+        discard(partners)
+    members = _undecided(buckets, labels)
+    if not members.isEmpty():
+        pairs = stored(_open_pairs(members, labels, nodes, percent), "open-pairs")
+        links = stored(_confirmed(pairs, nodes, percent, miss_probability), "links")
+        discard(pairs)
+        if not links.isEmpty():
+            labels = _joined(labels, links)
+    discard(members)
+    discard(nodes)
 
     grouped = stored(
         prints.select("id", "n_shingles", "node").join(labels.select("node", "label"), "node", "left").select("id", "n_shingles", F.coalesce("label", "node").alias("label")),

@@ -26,7 +26,16 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """
     path = posixpath.join(checkpoint_dir(df.sparkSession), f"{label}-{uuid.uuid4().hex}")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table.stored_path = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files of a table that ``stored`` returned and that no later step reads."""
+    jvm = table.sparkSession._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table.stored_path)
+    path.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
 def free_name(df: DataFrame, wanted: str) -> str:

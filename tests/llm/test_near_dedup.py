@@ -3,7 +3,10 @@
 import random
 import re
 
-from tableshift.llm.near_dedup import drop_near_duplicates, least_agreements, near_duplicates
+import numpy as np
+import pyarrow as pa
+
+from tableshift.llm.near_dedup import _first_shingles, drop_near_duplicates, least_agreements, near_duplicates
 
 
 def brute_force(rows, words, percent):
@@ -58,3 +61,36 @@ def test_candidates_too_different_in_size(spark):
 def test_pruning_keeps_likely_pairs():
     assert least_agreements(48, 0.8, 1e-6) < 0.8 * 48
     assert least_agreements(48, 0.8, 1e-6) > least_agreements(48, 0.8, 1e-12)
+
+
+def test_large_group_and_a_common_passage(spark):
+    draw = random.Random(11)
+    word = lambda: "".join(draw.choices("abcdefgh", k=6))
+    passage, base = [word() for _ in range(60)], [word() for _ in range(100)]
+    rows = []
+    for i in range(150):  # near copies of one text, each with an edit of its own
+        text = list(base)
+        text[draw.randrange(100)] = word()
+        rows.append((i, " ".join(text)))
+    # Texts around one passage; the more words of their own, the less alike.
+    rows += [(i, " ".join([word() for _ in range(4 + i % 12)] + passage)) for i in range(200, 320)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in near_duplicates(docs).collect()} == brute_force(rows, 5, 80)
+
+
+def test_first_shingles_of_alike_sets_meet():
+    draw = np.random.default_rng(3)
+    sets = [np.unique(draw.integers(0, 60, draw.integers(1, 40))) for _ in range(120)]
+    batch = pa.RecordBatch.from_pydict(
+        {"node": [b"%03d" % i for i in range(120)], "label": [b""] * 120, "shingles": pa.array(sets, pa.list_(pa.int64()))}
+    )
+    for common in (np.empty(0, np.int64), np.array([5, 17, 3, 40])):
+        firsts = {}
+        for part in _first_shingles(common, 60)(iter([batch])):
+            for row in part.to_pylist():
+                firsts.setdefault(int(row["node"]), set()).add(row["shingle"])
+        for a in range(120):
+            for b in range(a):
+                both = len(np.intersect1d(sets[a], sets[b]))
+                if 100 * both >= 60 * (len(sets[a]) + len(sets[b]) - both):
+                    assert firsts[a] & firsts[b]
