@@ -82,7 +82,9 @@ def recurring_lines(texts: DataFrame, min_docs: int, depth: int, constant_share:
     position = [*LEAF, "at", "word"]
     common = placed.where(F.col("word") != FIELD).groupBy(*position).agg(F.sum("docs").alias("n"))
     common = common.where((F.col("n") >= min_docs) | (is_long & (F.col("n") > 1)))
-    needed = F.greatest(F.lit(1), F.ceil(constant_share * F.size("parts"))).cast("int")
+    # The leading words made the leaf, so at least one more must be constant, unless only fields follow.
+    plain = F.size(F.filter("parts", lambda part: part["word"] != FIELD))
+    needed = F.greatest(F.lit(1), F.least(plain, F.lit(depth + 1)), F.ceil(constant_share * F.size("parts"))).cast("int")
     # Lines that agree on more words than needed also agree on the commonest of them.
     rarest = F.get(F.sort_array("parts.n", asc=False), needed - 1)
 
@@ -122,8 +124,8 @@ def drop_recurring_lines(
     Lines of ``long_words`` words or more hardly recur by chance, so two documents
     with different texts are enough for them.
 
-    A template counts only if ``constant_share`` of its words are constant, so
-    prose that merely opens alike stays. All lines of a recurring template go,
+    A template counts only if ``constant_share`` of its words are constant, at least
+    one of them beyond the ``depth`` leading ones, so prose that merely opens alike stays. All lines of a recurring template go,
     in every document; drop exact copies of documents first if one of each
     should keep its text. Adds ``lines_dropped`` (with an underscore appended if
     the name is taken). Blank lines stay. A NULL text stays NULL, an empty one

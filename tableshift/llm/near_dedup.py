@@ -38,7 +38,7 @@ from tableshift.llm.tables import column, discard, free_name, read_table, sieve,
 BANDS, BAND_ROWS = 48, 7  # misses a pair of similarity 0.8 with a probability of 1 in 80,000
 HASHES = BANDS * BAND_ROWS
 BATCH = 48  # signature values compared at once
-WORTHWHILE = 8  # a bucket stays in the one-partner rounds while one in so many members finds a link
+WORTHWHILE = 32  # a bucket stays in the one-partner rounds while one in so many members finds a link
 COMMON_SHINGLES = 200_000  # so many are known by name when shingles are put in order; any order finds all links
 PAIR = ["a", "b"]
 
@@ -153,8 +153,13 @@ def _sizes_allow(one: str, other: str, percent: int) -> Column:
 
 
 def _next_partners(members: DataFrame, turn: int, percent: int) -> DataFrame:
-    """``(a, b, bucket)``: for each node one member, of another component, of one of its buckets; others each turn."""
-    order = F.xxhash64("node", F.lit(turn))
+    """``(a, b, bucket)``: for each node one member, of another component, of one of its buckets; others each turn.
+
+    Members are drawn with more weight the more buckets they share with others. In a
+    group of near copies those are the ones with few edits, which most others resemble.
+    """
+    drawn = (F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1 << 30)) + 1) / float((1 << 30) + 1)
+    order = -F.log(drawn) / F.pow("shared", F.lit(4))
     leaders = members.groupBy("bucket").agg(
         F.min(F.struct(order.alias("order"), F.col("node").alias("leader"), F.col("label").alias("leading"), F.col("size").alias("leading_size"))).alias("first")
     )
@@ -204,28 +209,36 @@ def _first_shingles(common: np.ndarray, percent: int):
 
 
 def _open_pairs(members: DataFrame, labels: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """All pairs of ``members`` in different components that share one of their first shingles and are near enough in size."""
+    """All pairs of ``members`` in different components that share one of their first shingles and could share enough of all."""
     sets = nodes.select("node", "shingles").join(members.select("node").distinct(), "node", "left_semi").join(labels.select("node", "label"), "node")
     sets = stored(sets, "open-sets")
     tenth = sets.where(F.pmod(F.xxhash64("node"), F.lit(10)) == 0).select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
     common = tenth.where("count > 1").orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).toArrow()
     common = common.sort_by([("count", "descending"), ("shingle", "ascending")]).column("shingle").to_numpy()
+    once = sets.select(F.explode("shingles").alias("shingle"), F.xxhash64("node").alias("owner")).groupBy("shingle")
+    once = once.agg(F.min("owner").alias("owner"), F.max("owner").alias("other")).where("owner = other")
+    lone = once.groupBy("owner").agg(F.count(F.lit(1)).cast("int").alias("lone"))
+    lone = stored(sets.select("node").join(lone, F.xxhash64("node") == F.col("owner"), "left").select("node", F.coalesce("lone", F.lit(0)).alias("lone")), "lone-shingles")
     first = stored(
         sets.select("node", "label", "shingles").mapInArrow(_first_shingles(common, percent), "shingle long, node binary, label binary, size int"), "first-shingles"
     )
     discard(sets)
     shared = first.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("shingle")
-    first = first.join(shared, "shingle", "left_semi")
-    one, other = (first.select("shingle", *[F.col(c).alias(f"{c}_{end}") for c in ("node", "label", "size")]) for end in PAIR)
-    met = one.join(other, "shingle").where("label_a <> label_b AND node_a < node_b").where(_sizes_allow("size_a", "size_b", percent))
+    first = stored(first.join(shared, "shingle", "left_semi").join(lone, "node"), "met-shingles")
+    one, other = (first.select("shingle", *[F.col(c).alias(f"{c}_{end}") for c in ("node", "label", "size", "lone")]) for end in PAIR)
+    # Shingles that only one set has are missing in what two sets share, and add to their union.
+    enough = F.lit(True)
+    for a, b in (PAIR, PAIR[::-1]):
+        enough &= 100 * (F.col(f"size_{a}") - F.col(f"lone_{a}")) >= percent * (F.col(f"size_{a}") + F.col(f"lone_{b}"))
+    met = one.join(other, "shingle").where("label_a <> label_b AND node_a < node_b").where(enough)
     return met.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
 def _undecided(buckets: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(bucket, node, size, label)`` of the buckets whose members are in several components."""
+    """``(bucket, node, size, shared, label)`` of the buckets whose members are in several components."""
     members = buckets.join(labels, "node")
     mixed_up = members.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-    return stored(members.join(mixed_up.select("bucket"), "bucket", "left_semi").select("bucket", "node", "size", "label"), "undecided")
+    return stored(members.join(mixed_up.select("bucket"), "bucket", "left_semi").select("bucket", "node", "size", "shared", "label"), "undecided")
 
 
 def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -235,7 +248,7 @@ def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
         ends = ends.join(labels.select(F.col("node").alias(end), F.col("label").alias(f"label_{end}")), end)
     merged = connected_components(ends.select(F.col("label_a").alias("a"), F.col("label_b").alias("b")))
     merged = merged.select(F.col("node").alias("label"), F.col("label").alias("new"))
-    return stored(labels.join(merged, "label", "left").select("node", "size", F.coalesce("new", "label").alias("label")), "labels")
+    return stored(labels.join(merged, "label", "left").select("node", "size", "shared", F.coalesce("new", "label").alias("label")), "labels")
 
 
 def near_duplicates(
@@ -288,7 +301,8 @@ def near_duplicates(
     sets = texts.select("node", "text").mapInArrow(_sets(words), "node binary, signature binary, shingles array<long>")
     nodes = stored(sets, "candidate-sets")
 
-    labels = stored(nodes.select("node", F.size("shingles").alias("size"), F.col("node").alias("label")), "labels")
+    sizes = nodes.select("node", F.size("shingles").alias("size"))
+    labels = stored(sizes.join(buckets.groupBy("node").agg(F.count(F.lit(1)).alias("shared")), "node").withColumn("label", F.col("node")), "labels")
     rounds, turn = buckets, 0
     while True:
         members = _undecided(rounds, labels)

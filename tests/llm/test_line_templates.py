@@ -37,3 +37,10 @@ def test_long_lines_recur_from_two_texts_on(spark):
 
 def test_empty_table(spark):
     assert drop_recurring_lines(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_short_prose_that_opens_alike_stays(spark):
+    for size in (12, 400):
+        rows = [(i, f"I do not w{chr(97 + i % 26)}x{'abc'[i % 3] * (1 + i // 26)} v{'xyz'[i % 3] * (1 + i // 3)}\nshared footer line of all") for i in range(size)]
+        left = drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert all(r.text.startswith("I do not") and r.lines_dropped == 1 for r in left)
