@@ -38,6 +38,16 @@ def discard(table: DataFrame) -> None:
     path.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
+def short_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand at most ``rows`` rows at a time to Python workers from now on, in the whole session.
+
+    Whole texts are large, and a worker that keeps running keeps the memory of its largest batch.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= rows:
+        spark.conf.set(setting, str(rows))
+
+
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, with underscores appended until no column of ``df`` has that name."""
     taken = {c.lower() for c in df.columns}
