@@ -4,6 +4,9 @@ Low-quality documents go, then exact copies, then near copies; the sources are
 mixed to their target weights, and the rest is cut into SentencePiece tokens.
 Each stage is written as Parquet before the next one reads it, so a lost
 executor never sets the job back by more than a stage.
+
+A document without a text counts as empty in every stage. Rows that repeat a text are
+copies, and one of them stays. An empty table passes through all stages.
 """
 
 from __future__ import annotations
@@ -16,11 +19,12 @@ from tableshift.llm.mixing import mix
 from tableshift.llm.near_dedup import drop_near_duplicates
 from tableshift.llm.pieces import encode_documents
 from tableshift.llm.quality import drop_low_quality, held_out
-from tableshift.llm.tables import read_table, stored
+from tableshift.llm.tables import read_table, short_batches, stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that a model trained on the table ``labels`` scores below 0.3."""
+    short_batches(spark)
     labels = read_table(spark, source_dir, "labels")
     return drop_low_quality(docs, labels.where(~held_out(F.col("doc_id"))))
 
@@ -42,6 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Add the piece ids of each text and their number."""
+    short_batches(spark)
     return encode_documents(docs)
 
 
