@@ -1,18 +1,21 @@
 """Drop lines that recur across documents, matched by template instead of by exact text.
 
 Lines are parsed like log lines, by a tree of fixed depth: first by their number
-of words, parted by single blanks, then by their leading words. Words with a digit are variable fields
-from the start. Each line keeps the words that most documents of its leaf have at
-the same position, as many as a template needs, and the rarer ones are variable, so
-``Dear Ann, your order`` and ``Dear Bob, your order`` share ``Dear <*> your order``.
-Words are only compared with others of their line, so a name stays variable however
-many documents hold it. A template that enough documents hold is boilerplate, and
-its lines go.
-
-Leaves that few documents reach are left out before any word is looked at, which
-keeps ordinary prose out of the later steps. Equal lines are counted once per
-document and combined within each task, so a line that every document holds
-costs one row per task.
+of words, parted by single blanks, then by their leading words. Words with a digit
+are variable fields from the start. In the tree, leading words with a capital letter
+are left open too, because names vary: ``Dear Ann, your order`` and ``Dear Bob, your
+order`` reach the same leaf and share ``Dear <*> your order``.
+
+Each line keeps the words that most documents of its leaf have at the same place, as
+many as a template needs, and the rarer ones are variable. A kept word must be about
+as common as the line's other words. ``I do not`` opens many lines, but what follows
+is far rarer, so such prose is no template however large the corpus is. A template
+that enough documents hold is boilerplate, and its lines go, like those that enough
+documents hold word for word.
+
+Text is read where it lies. Only 32- and 64-bit hashes of words, lines and leaves are
+shuffled, counted within each task first, so a line that every document holds costs
+one row per task.
 """
 
 from __future__ import annotations
@@ -20,13 +23,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableshift.llm.tables import column, free_name, read_table, sieve, sifted, stored
+from tableshift.llm.tables import column, discard, free_name, read_table, sieve, sifted, stored
 
 # A whole word that holds a digit. It starts only at a word's start and never backtracks.
 FIELD_WORD = r"(?<!\S)[^\s0-9]*+[0-9]\S*"
 FIELD = "<*>"
 BLANKS = " \t\r\f\x0b"
-LEAF = ["words", "lead"]
+# A leading word with a capital letter, found the same way.
+NAME = r"(?<![^ ])[^ A-Z]*+[A-Z][^ ]*"
 
 
 def _masked_lines(text: Column) -> Column:
@@ -35,79 +39,84 @@ def _masked_lines(text: Column) -> Column:
     return F.split(masked, "\n")
 
 
-def _words(line: Column) -> Column:
-    return F.split(line, " ")
-
-
-def _with_leaf(lines: DataFrame, depth: int) -> DataFrame:
-    """Trim the column ``line``, leave out blank ones, and add the leaf each line falls into."""
-    trimmed = lines.withColumn("line", F.trim("line", F.lit(BLANKS))).where("line <> ''")
-    return trimmed.withColumns(
-        {"words": F.length("line") - F.length(F.replace("line", F.lit(" "))) + 1, "lead": F.substring_index("line", " ", depth)}
-    )
+def _hashed(lines: DataFrame) -> DataFrame:
+    """Trim the column ``masked``, leave out blank ones, and add ``line``, its hash."""
+    return lines.withColumn("masked", F.trim("masked", F.lit(BLANKS))).where("masked <> ''").withColumn("line", F.xxhash64("masked"))
 
 
 def _known(held: DataFrame, lines: DataFrame) -> DataFrame:
-    """The rows of ``held`` whose trimmed ``line`` may be one of ``lines``; the others are not worth a shuffle."""
-    trimmed = held.withColumn("line", F.trim("line", F.lit(BLANKS)))
-    return sifted(trimmed, F.col("line"), sieve(lines, "line"), "known").where("known").drop("known")
+    """The rows of ``held`` whose ``line`` may be one of ``lines``; the others are not worth a shuffle."""
+    return sifted(held, F.col("line"), sieve(lines, "line"), "known").where("known").drop("known")
+
+
+def _in_two_texts() -> Column:
+    """Aggregate: whether the rows come from different texts."""
+    return F.min("text_hash") < F.max("text_hash")
+
+
+def _busy_lines(held: DataFrame, min_docs: int, depth: int, long_words: int) -> DataFrame:
+    """``(line, leaf, words, docs)``: the different lines of leaves that enough documents reach, words as hashes."""
+    n_words = F.length("masked") - F.length(F.replace("masked", F.lit(" "))) + 1
+    lead = F.regexp_replace(F.substring_index("masked", " ", depth), NAME, FIELD)
+    placed = held.withColumn("n_words", n_words).withColumn("leaf", F.xxhash64("n_words", lead))
+    enough = F.when(F.col("n_words") >= long_words, 2).otherwise(min_docs)
+    leaves = stored(placed.groupBy("leaf", enough.alias("enough")).agg(F.count(F.lit(1)).alias("docs")).where("docs >= enough").select("leaf"), "busy-leaves")
+    words = F.transform(F.split("masked", " "), lambda word: F.when(word == FIELD, 0).otherwise(F.hash(word)))
+    busy = sifted(placed, F.col("leaf"), sieve(leaves, "leaf"), "busy").where("busy")
+    return stored(busy.select("line", "leaf", words.alias("words")).groupBy("line", "leaf", "words").agg(F.count(F.lit(1)).alias("docs")), "busy-lines")
+
+
+def _templates(lines: DataFrame, min_docs: int, depth: int, constant_share: float, even_share: float, long_words: int) -> DataFrame:
+    """``(line, template)`` for the lines with enough constant words; a template is known by its hash."""
+    placed = lines.select("line", "docs", "leaf", F.size("words").alias("n_words"), F.posexplode("words").alias("at", "word")).where("word <> 0")
+    placed = placed.withColumn("place", F.xxhash64("leaf", "at", "word"))
+    enough = F.when(F.col("n_words") >= long_words, 2).otherwise(min_docs)
+    common = stored(placed.groupBy("place", enough.alias("enough")).agg(F.sum("docs").alias("n")).where("n >= enough").select("place", "n"), "common-words")
+    met = sifted(placed, F.col("place"), sieve(common, "place"), "met").where("met").select("line", "n_words", "at", "word", "place")
+    parts = met.join(common, "place").groupBy("line", "n_words").agg(F.collect_list(F.struct("at", "word", "n")).alias("parts"))
+    needed = F.ceil(constant_share * F.col("n_words")).cast("int")
+    # Fields count as constant: they are the same in all lines of the template.
+    fields = lines.select("line", F.size(F.filter("words", lambda w: w == 0)).alias("fields"), F.exists(F.slice("words", depth + 1, F.greatest(F.size("words"), F.lit(1))), lambda w: w != 0).alias("goes_on"))
+    parts = parts.join(fields, "line")
+    counts = F.sort_array("parts.n", asc=False)
+    beyond = F.array_max(F.transform(F.filter("parts", lambda part: part["at"] >= depth), lambda part: part["n"]))
+    # Lines that agree on more words than needed also agree on the commonest of them.
+    rarest = F.get(counts, F.greatest(needed - F.col("fields"), F.lit(1)) - 1)
+    rarest = F.when(~F.col("goes_on"), rarest).when(beyond.isNotNull() & rarest.isNotNull(), F.least(rarest, beyond))
 
+    def template(least: Column) -> Column:  # an argument is worked out once, not for every word
+        kept = F.filter("parts", lambda part: part["n"] >= least)
+        return F.xxhash64("n_words", F.array_sort(F.transform(kept, lambda part: F.struct(part["at"], part["word"]))))
 
-def _in_two_texts(is_long: Column) -> Column:
-    """Aggregate: whether the long lines among the rows come from different texts."""
-    text = F.when(is_long, F.col("text_hash"))
-    return F.coalesce(F.min(text) < F.max(text), F.lit(False))
+    even = F.when(rarest >= even_share * F.get(counts, 0), rarest)
+    found = parts.select("line", F.get(F.transform(F.filter(F.array(even), lambda n: n.isNotNull()), template), 0).alias("template"))
+    return found.where("template IS NOT NULL")
 
 
-def recurring_lines(texts: DataFrame, min_docs: int, depth: int, constant_share: float, long_words: int) -> DataFrame:
-    """``(line, template)`` for the masked lines of recurring templates in the column ``text``."""
-    held = texts.withColumn("text_hash", F.xxhash64("text")).select(
-        "id", "text_hash", F.explode(F.array_distinct(_masked_lines(F.col("text")))).alias("line")
-    )
-    is_long = F.col("words") >= long_words
-    leaves = stored(
-        _with_leaf(held.select("text_hash", "line"), depth)
-        .groupBy(*LEAF)
-        .agg(F.count(F.lit(1)).alias("docs"), _in_two_texts(is_long).alias("in_two"))
-        .where((F.col("docs") >= min_docs) | F.col("in_two"))
-        .select(*LEAF),
-        "busy-leaves",
-    )
-    # The leaf follows from the line, so grouping by the line alone keeps a busy leaf spread out.
-    lines = stored(
-        _with_leaf(held.select("line"), depth).join(leaves, LEAF, "left_semi").groupBy("line").agg(F.count(F.lit(1)).alias("docs")),
-        "busy-lines",
-    )
-    placed = _with_leaf(lines, depth).select("line", "docs", *LEAF, F.posexplode(_words(F.col("line"))).alias("at", "word"))
-    position = [*LEAF, "at", "word"]
-    common = placed.where(F.col("word") != FIELD).groupBy(*position).agg(F.sum("docs").alias("n"))
-    common = common.where((F.col("n") >= min_docs) | (is_long & (F.col("n") > 1)))
-    # The leading words made the leaf, so at least one more must be constant, unless only fields follow.
-    plain = F.size(F.filter("parts", lambda part: part["word"] != FIELD))
-    needed = F.greatest(F.lit(1), F.least(plain, F.lit(depth + 1)), F.ceil(constant_share * F.size("parts"))).cast("int")
-    # Lines that agree on more words than needed also agree on the commonest of them.
-    rarest = F.get(F.sort_array("parts.n", asc=False), needed - 1)
-
-    def template(least: Column) -> Column:  # an argument is worked out once, not for every word
-        return F.array_join(F.transform("parts", lambda part: F.when(part["n"] >= least, part["word"]).otherwise(FIELD)), " ")
-
-    templates = stored(
-        placed.join(common, position, "left")
-        .groupBy("line")
-        .agg(F.array_sort(F.collect_list(F.struct("at", "word", "n"))).alias("parts"))
-        .withColumn("rarest", rarest)
-        .where("rarest IS NOT NULL")
-        .select("line", F.get(F.transform(F.array("rarest"), template), 0).alias("template"), F.size("parts").alias("words")),
-        "line-templates",
-    )
+def recurring_lines(
+    texts: DataFrame, min_docs: int, depth: int, constant_share: float, even_share: float, long_words: int
+) -> DataFrame:
+    """``line``, the hashes of the masked lines of recurring templates in the column ``text``."""
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    held = _hashed(texts.select("id", "text_hash", F.explode(F.array_distinct(_masked_lines(F.col("text")))).alias("masked")))
+    lines = _busy_lines(held, min_docs, depth, long_words)
+    # A line is also a template of its own, without variable words.
+    templates = _templates(lines, min_docs, depth, constant_share, even_share, long_words).unionByName(lines.select("line", F.col("line").alias("template")))
+    sizes = lines.select("line", "docs", F.when(F.size("words") >= long_words, 2).otherwise(min_docs).alias("enough"))
+    templates = stored(templates.join(sizes, "line"), "line-templates")
+    likely = templates.groupBy("template", "enough").agg(F.sum("docs").alias("docs")).where("docs >= enough").select("template")
+    likely = stored(templates.join(likely, "template", "left_semi").select("line", "template", "enough"), "likely-templates")
+    discard(templates)
+    discard(lines)
+    # The sums count a document once for each of its lines, so count documents now.
     recurring = (
-        _known(held, templates)
-        .join(templates, "line")
-        .groupBy("template")
-        .agg(F.count_distinct(F.struct("id", "text_hash")).alias("docs"), _in_two_texts(is_long).alias("in_two"))
-        .where((F.col("docs") >= min_docs) | F.col("in_two"))
+        _known(held.select("id", "text_hash", "line"), likely)
+        .join(likely, "line")
+        .groupBy("template", "enough")
+        .agg(F.count_distinct(F.xxhash64("id", "text_hash")).alias("docs"), _in_two_texts().alias("in_two"))
+        .where((F.col("docs") >= min_docs) | ((F.col("enough") == 2) & F.col("in_two")))
     )
-    return stored(templates.join(recurring, "template", "left_semi").select("line", "template"), "recurring-lines")
+    return stored(likely.join(recurring.select("template"), "template", "left_semi").select("line").distinct(), "recurring-lines")
 
 
 def drop_recurring_lines(
@@ -117,6 +126,7 @@ def drop_recurring_lines(
     min_docs: int = 10,
     depth: int = 3,
     constant_share: float = 0.6,
+    even_share: float = 0.1,
     long_words: int = 50,
 ) -> DataFrame:
     """``docs`` without the lines whose template at least ``min_docs`` documents hold.
@@ -125,21 +135,23 @@ def drop_recurring_lines(
     with different texts are enough for them.
 
     A template counts only if ``constant_share`` of its words are constant, at least
-    one of them beyond the ``depth`` leading ones, so prose that merely opens alike stays. All lines of a recurring template go,
-    in every document; drop exact copies of documents first if one of each
-    should keep its text. Adds ``lines_dropped`` (with an underscore appended if
+    one of them beyond the ``depth`` leading ones, and none of these is held by less than
+    ``even_share`` of the documents that hold the commonest one at its place. So prose
+    that merely opens alike stays. All lines of a recurring template go, in every
+    document; drop exact copies of documents first if one of each should keep its text.
+    Adds ``lines_dropped`` (with an underscore appended if
     the name is taken). Blank lines stay. A NULL text stays NULL, an empty one
     empty, both with 0 lines dropped. Rows that repeat id and text count as one
     document and are all rewritten alike.
     """
     texts = docs.select(column(docs, id_col).alias("id"), column(docs, text_col).alias("text"))
-    recurring = recurring_lines(texts, min_docs, depth, constant_share, long_words)
+    recurring = recurring_lines(texts, min_docs, depth, constant_share, even_share, long_words)
     row_id, row_hash, cut, dropped = (free_name(docs, c) for c in ("cut_id", "cut_hash", "cut_lines", "lines_dropped"))
     cuts = texts.select(
-        "id", F.xxhash64("text").alias("text_hash"), F.posexplode(_masked_lines(F.col("text"))).alias("at", "line")
+        "id", F.xxhash64("text").alias("text_hash"), F.posexplode(_masked_lines(F.col("text"))).alias("at", "masked")
     )
     cuts = stored(
-        _known(cuts, recurring)
+        _known(_hashed(cuts).drop("masked"), recurring)
         .join(recurring, "line", "left_semi")
         .groupBy(F.col("id").alias(row_id), F.col("text_hash").alias(row_hash))
         .agg(F.collect_set("at").alias(cut)),

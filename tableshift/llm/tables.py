@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,27 +67,34 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-SIEVE_BITS = 1 << 22
+LEAST_BITS, MOST_BITS = 1 << 22, 1 << 26  # half a megabyte and eight
 
 
-def sieve(keys: DataFrame, key: str) -> DataFrame:
-    """A bitmap of the hashed values in ``key``, as at most 65,536 rows of 64 bits.
+class Sieve(NamedTuple):
+    words: DataFrame
+    bits: int
 
-    Its size does not depend on ``keys``, so it can always be broadcast. A very
-    large ``keys`` only makes it let more through.
+
+def sieve(keys: DataFrame, key: str) -> Sieve:
+    """A bitmap of the hashed values in ``key``, as rows of 64 bits.
+
+    It has about eight bits for each key, and never more than ``MOST_BITS``, a million
+    rows, so it can always be broadcast. Beyond some ten millions of keys it lets more through.
     """
-    place = F.pmod(F.xxhash64(key), F.lit(SIEVE_BITS))
+    bits = min(max(LEAST_BITS, 1 << (8 * keys.count()).bit_length()), MOST_BITS)
+    place = F.pmod(F.xxhash64(key), F.lit(bits))
     bit = F.expr("shiftleft(1L, cast(place % 64 AS int))")
-    return keys.select(place.alias("place")).groupBy(F.floor(F.col("place") / 64).alias("sieve_word")).agg(F.bit_or(bit).alias("sieve_bits"))
+    words = keys.select(place.alias("place")).groupBy(F.floor(F.col("place") / 64).alias("sieve_word")).agg(F.bit_or(bit).alias("sieve_bits"))
+    return Sieve(words, bits)
 
 
-def sifted(df: DataFrame, key: Column, holes: DataFrame, name: str) -> DataFrame:
+def sifted(df: DataFrame, key: Column, holes: Sieve, name: str) -> DataFrame:
     """``df`` with the column ``name``: false only where ``key`` is surely not among the sieve's keys.
 
     Rows without a match then need not be shuffled to find that out.
     """
-    place = F.pmod(F.xxhash64(key), F.lit(SIEVE_BITS))
+    place = F.pmod(F.xxhash64(key), F.lit(holes.bits))
     word, bits = free_name(df, "sieve_word"), free_name(df, "sieve_bits")
-    holes = F.broadcast(holes.select(F.col("sieve_word").alias(word), F.col("sieve_bits").alias(bits)))
+    words = F.broadcast(holes.words.select(F.col("sieve_word").alias(word), F.col("sieve_bits").alias(bits)))
     passes = F.coalesce(F.getbit(F.col(bits), (place % 64).cast("int")) == 1, F.lit(False))
-    return df.join(holes, F.floor(place / 64) == F.col(word), "left").withColumn(name, passes).drop(word, bits)
+    return df.join(words, F.floor(place / 64) == F.col(word), "left").withColumn(name, passes).drop(word, bits)
