@@ -57,7 +57,9 @@ def _in_two_texts() -> Column:
 def _busy_lines(held: DataFrame, min_docs: int, depth: int, long_words: int) -> DataFrame:
     """``(line, leaf, words, docs)``: the different lines of leaves that enough documents reach, words as hashes."""
     n_words = F.length("masked") - F.length(F.replace("masked", F.lit(" "))) + 1
-    lead = F.regexp_replace(F.substring_index("masked", " ", depth), NAME, FIELD)
+    # Two documents are enough for a long line, so its leaf takes more words to keep chance out.
+    lead = F.when(n_words >= long_words, F.substring_index("masked", " ", 3 * depth)).otherwise(F.substring_index("masked", " ", depth))
+    lead = F.regexp_replace(lead, NAME, FIELD)
     placed = held.withColumn("n_words", n_words).withColumn("leaf", F.xxhash64("n_words", lead))
     enough = F.when(F.col("n_words") >= long_words, 2).otherwise(min_docs)
     leaves = stored(placed.groupBy("leaf", enough.alias("enough")).agg(F.count(F.lit(1)).alias("docs")).where("docs >= enough").select("leaf"), "busy-leaves")
@@ -68,6 +70,9 @@ def _busy_lines(held: DataFrame, min_docs: int, depth: int, long_words: int) ->
 
 def _templates(lines: DataFrame, min_docs: int, depth: int, constant_share: float, even_share: float, long_words: int) -> DataFrame:
     """``(line, template)`` for the lines with enough constant words; a template is known by its hash."""
+    # A line alone in its leaf shares a template with no other.
+    several = lines.groupBy("leaf").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high").select("leaf")
+    lines = stored(lines.join(several, "leaf", "left_semi"), "lines-with-others")
     placed = lines.select("line", "docs", "leaf", F.size("words").alias("n_words"), F.posexplode("words").alias("at", "word")).where("word <> 0")
     placed = placed.withColumn("place", F.xxhash64("leaf", "at", "word"))
     enough = F.when(F.col("n_words") >= long_words, 2).otherwise(min_docs)
