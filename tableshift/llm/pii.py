@@ -45,9 +45,9 @@ IBAN_LENGTHS = {
     for country in countries.split()
 }
 # An IBAN: country, two check digits and the country's number of characters, in groups or not.
-# Codes of other countries take up to 30 more characters.
+# Codes of other countries take up to 30 more characters. A few linking words may stand before it.
 IBAN = re.compile(
-    r"[\s:=#]{0,3}((?:"
+    r"(?:[\s:=#.-]|is|[Nn]umber|N[or]|n[or]){0,6}((?:"
     + "|".join(
         rf"(?:{'|'.join(c for c, n in IBAN_LENGTHS.items() if n == length)})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
         for length in sorted(set(IBAN_LENGTHS.values()))
@@ -56,7 +56,7 @@ IBAN = re.compile(
 )
 
 SCHEMES = ("http://", "https://", "ftp://", "sftp://", "ssh://")
-ACCOUNT_CUES = ("IBAN", "iban", "Iban")
+ACCOUNT_CUES = ("IBAN", "iban", "Iban", "ACCOUNT", "account", "Account")
 
 
 @cache

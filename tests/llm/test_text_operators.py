@@ -113,6 +113,13 @@ def test_account_before_other_codes():
     assert personal_spans("IBAN: DE89370400440532013000 12") == [("account", 6, 28)]
 
 
+def test_account_behind_linking_words():
+    # The same published sample account.
+    for cue in ("IBAN is ", "Iban-Nr. ", "Account ", "account number: ", "Account no. IBAN "):
+        assert personal_spans(f"{cue}DE89370400440532013000.") == [("account", len(cue), len(cue) + 22)]
+    assert personal_spans("Account DE88370400440532013000") == []
+
+
 def test_licenses(spark):
     docs = odd_docs(spark, "Words.\nReleased under the MIT license!\nLicensed under CC BY-NC 4.0.", "No license here.")
     rows = find_licenses(docs).orderBy("doc_id").collect()
