@@ -14,9 +14,12 @@ Buckets never give all their pairs. First, every node is compared with one membe
 its buckets at a time. A bucket stays in these rounds as long as many of its members
 find a link there, so a large group of near copies falls together in a few of them.
 What is left are nodes that share a bucket but not much more, such as texts around one
-common passage. Their shingles are put in one order, common ones last. Two sets that
-are alike enough must then share one of their first shingles, so only nodes that do
-are compared; however many texts hold the passage, it makes no pairs.
+common passage, or copies with many edits each. Their shingles are put in one order,
+common ones last. Two sets that are alike enough must then share one of their first
+shingles, so only nodes that do stay. Each of them is compared with the central member of
+its buckets, and described by what differs there. Nodes close to the centre are linked
+through it; two others can only be alike if they share enough of their differences,
+which edits made apart from each other do not. So neither makes pairs in large groups.
 """
 
 from __future__ import annotations
@@ -40,6 +43,7 @@ HASHES = BANDS * BAND_ROWS
 BATCH = 48  # signature values compared at once
 WORTHWHILE = 32  # a bucket stays in the one-partner rounds while one in so many members finds a link
 COMMON_SHINGLES = 200_000  # so many are known by name when shingles are put in order; any order finds all links
+LEVELS = 7  # of distance from a centre; more of them make fewer pairs and more rows
 PAIR = ["a", "b"]
 
 _random = np.random.default_rng(20240301)
@@ -208,30 +212,77 @@ def _first_shingles(common: np.ndarray, percent: int):
     return run
 
 
-def _open_pairs(members: DataFrame, labels: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """All pairs of ``members`` in different components that share one of their first shingles and could share enough of all."""
-    sets = nodes.select("node", "shingles").join(members.select("node").distinct(), "node", "left_semi").join(labels.select("node", "label"), "node")
-    sets = stored(sets, "open-sets")
+def _differences(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """``(centre, node, excess, least, apart)``: each node beside the central member of each of its buckets.
+
+    The central member is the one that meets most others, so most buckets of a group agree on
+    it. ``apart`` holds the shingles that only one of the two has. Two nodes a and b with
+    the same centre are alike enough exactly if ``excess_a + excess_b`` is at most
+    ``2 * (100 + percent)`` times the number of entries that their ``apart`` share.
+    ``least`` is the centre's own excess, and no node has a smaller one.
+    """
+    company = members.join(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")), "bucket").groupBy("node").agg(F.sum("n").alias("met"))
+    centres = members.join(company, "node").groupBy("bucket").agg(F.max(F.struct("met", "node")).alias("most"))
+    beside = members.join(centres.select("bucket", F.col("most.node").alias("centre")), "bucket").select("centre", "node").distinct()
+    beside = beside.join(nodes.select("node", "shingles"), "node").join(nodes.select(F.col("node").alias("centre"), F.col("shingles").alias("central")), "centre")
+    apart = F.concat(F.array_except("shingles", "central"), F.array_except("central", "shingles"))
+    return beside.select("centre", "node", F.size("shingles").alias("size"), (F.size("central") * (percent - 100)).alias("least"), apart.alias("apart")).select(
+        "centre", "node", (F.size("apart") * (100 + percent) - F.col("size") * (100 - percent)).alias("excess"), "least", "apart"
+    )
+
+
+def _meeting(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Those of ``members``, ``(node, label)``, that share one of their first shingles with another component."""
+    sets = stored(nodes.select("node", "shingles").join(members, "node"), "open-sets")
     tenth = sets.where(F.pmod(F.xxhash64("node"), F.lit(10)) == 0).select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
     common = tenth.where("count > 1").orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).toArrow()
     common = common.sort_by([("count", "descending"), ("shingle", "ascending")]).column("shingle").to_numpy()
-    once = sets.select(F.explode("shingles").alias("shingle"), F.xxhash64("node").alias("owner")).groupBy("shingle")
-    once = once.agg(F.min("owner").alias("owner"), F.max("owner").alias("other")).where("owner = other")
-    lone = once.groupBy("owner").agg(F.count(F.lit(1)).cast("int").alias("lone"))
-    lone = stored(sets.select("node").join(lone, F.xxhash64("node") == F.col("owner"), "left").select("node", F.coalesce("lone", F.lit(0)).alias("lone")), "lone-shingles")
     first = stored(
         sets.select("node", "label", "shingles").mapInArrow(_first_shingles(common, percent), "shingle long, node binary, label binary, size int"), "first-shingles"
     )
     discard(sets)
     shared = first.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("shingle")
-    first = stored(first.join(shared, "shingle", "left_semi").join(lone, "node"), "met-shingles")
-    one, other = (first.select("shingle", *[F.col(c).alias(f"{c}_{end}") for c in ("node", "label", "size", "lone")]) for end in PAIR)
-    # Shingles that only one set has are missing in what two sets share, and add to their union.
-    enough = F.lit(True)
-    for a, b in (PAIR, PAIR[::-1]):
-        enough &= 100 * (F.col(f"size_{a}") - F.col(f"lone_{a}")) >= percent * (F.col(f"size_{a}") + F.col(f"lone_{b}"))
-    met = one.join(other, "shingle").where("label_a <> label_b AND node_a < node_b").where(enough)
-    return met.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    return first.join(shared, "shingle", "left_semi").select("node", "label").distinct()
+
+
+def _open_pairs(differences: DataFrame, labels: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """All pairs with a common centre, in different components, that may share enough of their differences from it.
+
+    How many entries two nodes must share follows from their excess. So nodes are put on levels of
+    excess, and for partners on each level a node shows only as many of its rarest entries as needed.
+    """
+    around = differences.join(labels.select("node", "label"), "node")
+    mixed_up = around.groupBy("centre").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("centre")
+    around = around.join(mixed_up, "centre", "left_semi")
+    meeting = stored(_meeting(around.select("node", "label").distinct(), nodes, percent), "meeting")
+    step = F.greatest(F.floor(-F.col("least") / 2), F.lit(1))
+    level = F.least(F.floor((F.col("excess") - F.col("least")) / step), F.lit(LEVELS - 1)).cast("int")
+    around = stored(around.join(meeting.select("node"), "node", "left_semi").withColumn("level", level), "around-centres")
+
+    entries = around.select("centre", "node", F.explode("apart").alias("entry"))
+    often = entries.groupBy("centre", "entry").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    rarest = entries.join(often, ["centre", "entry"]).groupBy("centre", "node").agg(F.sort_array(F.collect_list(F.struct("n", "entry"))).entry.alias("rarest"))
+    levels = around.groupBy("centre").agg(F.collect_set("level").alias("levels"))
+    needed = F.greatest(F.ceil((F.col("excess") + F.col("least") + F.col("partner") * step) / (2 * (100 + percent))), F.lit(1)).cast("int")
+    shown = (
+        around.drop("apart").join(rarest, ["centre", "node"]).join(levels, "centre").withColumn("partner", F.explode("levels"))
+        .withColumn("shown", F.size("rarest") - needed + 1).where("shown > 0")
+        .select(
+            "centre", "node", "label", "excess", "level", F.size("rarest").alias("most"),
+            F.least("level", "partner").alias("low"), F.greatest("level", "partner").alias("high"),
+            F.explode(F.slice("rarest", F.lit(1), F.col("shown"))).alias("entry"),
+        )
+    )
+    shown = stored(shown, "shown-differences")
+    discard(around)
+    key = ["centre", "entry", "low", "high"]
+    one, other = (
+        shown.where(F.col("level") == F.col(side)).select(*key, *[F.col(c).alias(f"{c}_{end}") for c in ("node", "label", "excess", "most")])
+        for end, side in zip(PAIR, ("low", "high"))
+    )
+    enough = F.col("excess_a") + F.col("excess_b") <= 2 * (100 + percent) * F.least("most_a", "most_b")
+    met = one.join(other, key).where("label_a <> label_b AND (low < high OR node_a < node_b)").where(enough)
+    return met.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
 
 def _undecided(buckets: DataFrame, labels: DataFrame) -> DataFrame:
@@ -316,7 +367,12 @@ def near_duplicates(
         discard(partners)
     members = _undecided(buckets, labels)
     if not members.isEmpty():
-        pairs = stored(_open_pairs(members, labels, nodes, percent), "open-pairs")
+        differences = stored(_differences(members, nodes, percent), "differences")
+        links = stored(differences.where("node <> centre AND excess + least <= 0").select(F.col("node").alias("a"), F.col("centre").alias("b")), "links")
+        if not links.isEmpty():
+            labels = _joined(labels, links)
+        pairs = stored(_open_pairs(differences, labels, nodes, percent), "open-pairs")
+        discard(differences)
         links = stored(_confirmed(pairs, nodes, percent, miss_probability), "links")
         discard(pairs)
         if not links.isEmpty():

@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pyarrow as pa
 
+from tableshift.llm import near_dedup
 from tableshift.llm.near_dedup import _first_shingles, drop_near_duplicates, least_agreements, near_duplicates
 
 
@@ -94,3 +95,26 @@ def test_first_shingles_of_alike_sets_meet():
                 both = len(np.intersect1d(sets[a], sets[b]))
                 if 100 * both >= 60 * (len(sets[a]) + len(sets[b]) - both):
                     assert firsts[a] & firsts[b]
+
+
+def test_many_edits_in_a_large_group_make_few_pairs(spark, monkeypatch):
+    draw = random.Random(5)
+    word = lambda: "".join(draw.choices("abcdefgh", k=6))
+    base, rows = [word() for _ in range(150)], []
+    for i in range(160):  # most are alike enough to the base, but not to most others
+        text = list(base)
+        for _ in range(1 + i % 9):
+            text[draw.randrange(150)] = word()
+        rows.append((i, " ".join(text)))
+    counts, store = {}, near_dedup.stored
+
+    def counted(df, label):
+        table = store(df, label)
+        counts[label] = max(counts.get(label, 0), table.count())
+        return table
+
+    monkeypatch.setattr(near_dedup, "stored", counted)
+    monkeypatch.setattr(near_dedup, "WORTHWHILE", 1)  # leave the group to the last step
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in near_duplicates(docs).collect()} == brute_force(rows, 5, 80)
+    assert 0 < counts["undecided"] and counts.get("open-pairs", 0) < 4 * len(rows)
