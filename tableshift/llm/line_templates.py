@@ -13,9 +13,9 @@ is far rarer, so such prose is no template however large the corpus is. A templa
 that enough documents hold is boilerplate, and its lines go, like those that enough
 documents hold word for word.
 
-Text is read where it lies. Only 32- and 64-bit hashes of words, lines and leaves are
-shuffled, counted within each task first, so a line that every document holds costs
-one row per task.
+Texts are cut into lines once, and the lines written where later steps read the columns
+they need. Only 32- and 64-bit hashes of words, lines and leaves are shuffled, counted
+within each task first, so a line that every document holds costs one row per task.
 """
 
 from __future__ import annotations
@@ -35,13 +35,48 @@ NAME = r"(?<![^ ])[^ A-Z]*+[A-Z][^ ]*"
 
 def _masked_lines(text: Column) -> Column:
     """The lines of ``text``, fields masked; one for each of its raw lines."""
-    masked = F.when(text.rlike("[0-9]"), F.regexp_replace(text, FIELD_WORD, FIELD)).otherwise(text)
-    return F.split(masked, "\n")
+    lines = F.split(text, "\n")
+    # Most lines hold no digit, and looking for one is far cheaper than looking for words with one.
+    masked = F.transform(lines, lambda line: F.when(line.rlike("[0-9]"), F.regexp_replace(line, FIELD_WORD, FIELD)).otherwise(line))
+    return F.when(text.rlike("[0-9]"), masked).otherwise(lines)
+
 
+def text_lines(texts: DataFrame, depth: int, long_words: int) -> DataFrame:
+    """The lines of the columns ``id`` and ``text`` that are not blank, stored; ``line`` is the hash of ``masked``.
 
-def _hashed(lines: DataFrame) -> DataFrame:
-    """Trim the column ``masked``, leave out blank ones, and add ``line``, its hash."""
-    return lines.withColumn("masked", F.trim("masked", F.lit(BLANKS))).where("masked <> ''").withColumn("line", F.xxhash64("masked"))
+    ``counted`` marks one row for each different line of a text. ``at`` is a line's place
+    in its text. A text that repeats a line has rows of their own for its places, and
+    ``at`` is NULL in its counted ones.
+    """
+    texts = texts.select("id", F.xxhash64("text").alias("text_hash"), _masked_lines(F.col("text")).alias("every"))
+    texts = texts.withColumn("different", F.array_distinct("every"))
+    repeats = F.size("different") < F.size("every")
+    texts = texts.select(
+        "id",
+        "text_hash",
+        repeats.alias("repeats"),
+        F.size("different").alias("n_different"),
+        F.when(repeats, F.concat("different", "every")).otherwise(F.col("different")).alias("lines"),
+    )
+    # The outer form keeps Spark from cutting each text a second time to see if it has lines.
+    lines = texts.select("id", "text_hash", "repeats", "n_different", F.posexplode_outer("lines").alias("row", "masked"))
+    lines = lines.withColumn("masked", F.trim("masked", F.lit(BLANKS))).where("masked <> ''")
+    counted = F.col("row") < F.col("n_different")
+    n_words = F.octet_length("masked") - F.octet_length(F.replace("masked", F.lit(" "))) + 1
+    # Two documents are enough for a long line, so its leaf takes more words to keep chance out.
+    lead = F.substring_index("masked", " ", depth)
+    lead = F.when(F.col("n_words") >= long_words, F.substring_index("masked", " ", 3 * depth)).otherwise(lead)
+    lines = lines.withColumn("n_words", n_words).select(
+        "id",
+        "text_hash",
+        counted.alias("counted"),
+        F.when(~F.col("repeats"), F.col("row")).when(~counted, F.col("row") - F.col("n_different")).alias("at"),
+        F.xxhash64("masked").alias("line"),
+        "n_words",
+        F.xxhash64("n_words", F.regexp_replace(lead, NAME, FIELD)).alias("leaf"),
+        F.when(counted, F.col("masked")).alias("masked"),
+    )
+    return stored(lines, "text-lines")
 
 
 def _known(held: DataFrame, lines: DataFrame) -> DataFrame:
@@ -54,22 +89,17 @@ def _in_two_texts() -> Column:
     return F.min("text_hash") < F.max("text_hash")
 
 
-def _busy_lines(held: DataFrame, min_docs: int, depth: int, long_words: int) -> DataFrame:
+def _busy_lines(held: DataFrame, min_docs: int, long_words: int) -> DataFrame:
     """``(line, leaf, words, docs)``: the different lines of leaves that enough documents reach, words as hashes."""
-    n_words = F.length("masked") - F.length(F.replace("masked", F.lit(" "))) + 1
-    # Two documents are enough for a long line, so its leaf takes more words to keep chance out.
-    lead = F.when(n_words >= long_words, F.substring_index("masked", " ", 3 * depth)).otherwise(F.substring_index("masked", " ", depth))
-    lead = F.regexp_replace(lead, NAME, FIELD)
-    placed = held.withColumn("n_words", n_words).withColumn("leaf", F.xxhash64("n_words", lead))
     enough = F.when(F.col("n_words") >= long_words, 2).otherwise(min_docs)
-    leaves = stored(placed.groupBy("leaf", enough.alias("enough")).agg(F.count(F.lit(1)).alias("docs")).where("docs >= enough").select("leaf"), "busy-leaves")
+    leaves = stored(held.groupBy("leaf", enough.alias("enough")).agg(F.count(F.lit(1)).alias("docs")).where("docs >= enough").select("leaf"), "busy-leaves")
     words = F.transform(F.split("masked", " "), lambda word: F.when(word == FIELD, 0).otherwise(F.hash(word)))
-    busy = sifted(placed, F.col("leaf"), sieve(leaves, "leaf"), "busy").where("busy")
+    busy = sifted(held, F.col("leaf"), sieve(leaves, "leaf"), "busy").where("busy")
     return stored(busy.select("line", "leaf", words.alias("words")).groupBy("line", "leaf", "words").agg(F.count(F.lit(1)).alias("docs")), "busy-lines")
 
 
 def _templates(lines: DataFrame, min_docs: int, depth: int, constant_share: float, even_share: float, long_words: int) -> DataFrame:
-    """``(line, template)`` for the lines with enough constant words; a template is known by its hash."""
+    """``(line, template)``; a template is known by its hash, and NULL where a line's constant words do not do."""
     # A line alone in its leaf shares a template with no other.
     several = lines.groupBy("leaf").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high").select("leaf")
     lines = stored(lines.join(several, "leaf", "left_semi"), "lines-with-others")
@@ -82,36 +112,37 @@ def _templates(lines: DataFrame, min_docs: int, depth: int, constant_share: floa
     needed = F.ceil(constant_share * F.col("n_words")).cast("int")
     # Fields count as constant: they are the same in all lines of the template.
     fields = lines.select("line", F.size(F.filter("words", lambda w: w == 0)).alias("fields"), F.exists(F.slice("words", depth + 1, F.greatest(F.size("words"), F.lit(1))), lambda w: w != 0).alias("goes_on"))
-    parts = parts.join(fields, "line")
+    least_parts = F.greatest(needed - F.col("fields"), F.lit(1))
+    parts = parts.join(fields, "line").where(F.size("parts") >= least_parts)
     counts = F.sort_array("parts.n", asc=False)
     beyond = F.array_max(F.transform(F.filter("parts", lambda part: part["at"] >= depth), lambda part: part["n"]))
     # Lines that agree on more words than needed also agree on the commonest of them.
-    rarest = F.get(counts, F.greatest(needed - F.col("fields"), F.lit(1)) - 1)
+    rarest = F.get(counts, least_parts - 1)
     rarest = F.when(~F.col("goes_on"), rarest).when(beyond.isNotNull() & rarest.isNotNull(), F.least(rarest, beyond))
 
     def template(least: Column) -> Column:  # an argument is worked out once, not for every word
         kept = F.filter("parts", lambda part: part["n"] >= least)
-        return F.xxhash64("n_words", F.array_sort(F.transform(kept, lambda part: F.struct(part["at"], part["word"]))))
+        return F.xxhash64("n_words", F.sort_array(F.transform(kept, lambda part: F.struct(part["at"], part["word"]))))
 
     even = F.when(rarest >= even_share * F.get(counts, 0), rarest)
-    found = parts.select("line", F.get(F.transform(F.filter(F.array(even), lambda n: n.isNotNull()), template), 0).alias("template"))
-    return found.where("template IS NOT NULL")
+    return parts.select("line", F.get(F.transform(F.filter(F.array(even), lambda n: n.isNotNull()), template), 0).alias("template"))
 
 
 def recurring_lines(
-    texts: DataFrame, min_docs: int, depth: int, constant_share: float, even_share: float, long_words: int
+    held: DataFrame, min_docs: int, depth: int, constant_share: float, even_share: float, long_words: int
 ) -> DataFrame:
-    """``line``, the hashes of the masked lines of recurring templates in the column ``text``."""
-    texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    held = _hashed(texts.select("id", "text_hash", F.explode(F.array_distinct(_masked_lines(F.col("text")))).alias("masked")))
-    lines = _busy_lines(held, min_docs, depth, long_words)
+    """``line``, the hashes of the masked lines of recurring templates among those of ``text_lines``."""
+    held = held.where("counted")
+    lines = _busy_lines(held, min_docs, long_words)
     # A line is also a template of its own, without variable words.
     templates = _templates(lines, min_docs, depth, constant_share, even_share, long_words).unionByName(lines.select("line", F.col("line").alias("template")))
     sizes = lines.select("line", "docs", F.when(F.size("words") >= long_words, 2).otherwise(min_docs).alias("enough"))
-    templates = stored(templates.join(sizes, "line"), "line-templates")
+    written = stored(templates.join(sizes, "line"), "line-templates")
+    # Filtered only now: before the write, Spark would work out each template twice.
+    templates = written.where("template IS NOT NULL")
     likely = templates.groupBy("template", "enough").agg(F.sum("docs").alias("docs")).where("docs >= enough").select("template")
     likely = stored(templates.join(likely, "template", "left_semi").select("line", "template", "enough"), "likely-templates")
-    discard(templates)
+    discard(written)
     discard(lines)
     # The sums count a document once for each of its lines, so count documents now.
     recurring = (
@@ -150,18 +181,17 @@ def drop_recurring_lines(
     document and are all rewritten alike.
     """
     texts = docs.select(column(docs, id_col).alias("id"), column(docs, text_col).alias("text"))
-    recurring = recurring_lines(texts, min_docs, depth, constant_share, even_share, long_words)
+    held = text_lines(texts, depth, long_words)
+    recurring = recurring_lines(held, min_docs, depth, constant_share, even_share, long_words)
     row_id, row_hash, cut, dropped = (free_name(docs, c) for c in ("cut_id", "cut_hash", "cut_lines", "lines_dropped"))
-    cuts = texts.select(
-        "id", F.xxhash64("text").alias("text_hash"), F.posexplode(_masked_lines(F.col("text"))).alias("at", "masked")
-    )
     cuts = stored(
-        _known(_hashed(cuts).drop("masked"), recurring)
+        _known(held.where("at IS NOT NULL").select("id", "text_hash", "at", "line"), recurring)
         .join(recurring, "line", "left_semi")
         .groupBy(F.col("id").alias(row_id), F.col("text_hash").alias(row_hash))
         .agg(F.collect_set("at").alias(cut)),
         "line-cuts",
     )
+    discard(held)
     text = column(docs, text_col)
     lines = F.split(text, "\n")
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(cut))
@@ -170,7 +200,9 @@ def drop_recurring_lines(
     shorter = free_name(docs, "shorter")
     marked = sifted(docs, own_key, holes, shorter)
     same = column(docs, id_col).eqNullSafe(F.col(row_id)) & (F.xxhash64(text) == F.col(row_hash))
-    shortened = F.when(F.col(cut).isNull(), text).otherwise(F.array_join(F.transform(left, lambda at: F.get(lines, at)), "\n"))
+    # Bound to a name, a text is split once, not for each line that stays.
+    rest = F.get(F.transform(F.array(lines), lambda every: F.array_join(F.transform(left, lambda at: F.get(every, at)), "\n")), 0)
+    shortened = F.when(F.col(cut).isNull(), text).otherwise(rest)
     whole = marked.where(~F.col(shorter)).select(*[f"`{c}`" for c in docs.columns], F.lit(0).alias(dropped))
     return whole.unionByName(
         marked.where(F.col(shorter))

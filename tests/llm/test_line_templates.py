@@ -59,3 +59,19 @@ def test_very_long_texts(spark):
     rows = [(1, f"{word}\n{many}", None, 0), (2, f"{many}\nown words", None, 0)]
     left = drop_recurring_lines(spark.createDataFrame(rows, SCHEMA)).orderBy("doc_id").collect()
     assert [r.text for r in left] == [word, "own words"]
+
+
+def test_texts_are_cut_into_lines_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    footer = "shared footer line of all"
+    rows = [(i, f"{footer}\n{letter * 5}\n{footer}") for i, letter in enumerate("abcdefghijkl")]
+    schema = "doc_id long, text string"
+    left = drop_recurring_lines(spark.createDataFrame(rows, schema).mapInArrow(counted, schema))
+    assert read.value == 12
+    assert sorted((r.text, r.lines_dropped) for r in left.collect()) == [(letter * 5, 2) for letter in "abcdefghijkl"]
